@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rawlens.operators import cleaning, profiling
+from rawlens.operators import cleaning, profiling, similarity, sketches
 from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS, BRONZE_TEXT_COLUMNS
 from rawlens.sources.parquet import bronze, rating_codes
@@ -446,3 +446,41 @@ RELEASE_AFTER_ADDED_SQL = (
 def silver_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned catalogue: typed dates, split durations and lists, standard ratings, one row per title."""
     return cleaning.silver_titles(bronze(spark, base_dir), rating_codes(spark, base_dir))
+
+
+# --- estimates --------------------------------------------------------------------
+
+TOP_VALUE_COLUMNS = ["type", "rating", "duration", "country", "listed_in", "director"]
+QUANTILE_POINTS = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
+
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct values of every column from mergeable sketches."""
+    return sketches.distinct_estimates(bronze(spark, base_dir), BRONZE_COLUMNS)
+
+
+def approx_top_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most frequent values of the coded columns (at least 0.75% of rows)."""
+    return sketches.heavy_values(bronze(spark, base_dir), TOP_VALUE_COLUMNS)
+
+
+def approx_release_year_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantiles of release_year from one pass."""
+    return sketches.quantiles(bronze(spark, base_dir), "release_year", QUANTILE_POINTS)
+
+
+def approx_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and surplus exact copies, counted by fingerprint."""
+    return sketches.surplus_copies(bronze(spark, base_dir))
+
+
+# --- duplicates across keys -------------------------------------------------------
+
+def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of show_ids whose synopses are nearly the same text (Jaccard >= 0.8)."""
+    return similarity.near_duplicate_pairs(bronze(spark, base_dir))
+
+
+def title_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of show_ids linked by shared normalised titles, transitively."""
+    return similarity.title_clusters(bronze(spark, base_dir))
