@@ -28,8 +28,10 @@ from rawlens.schema import BRONZE_COLUMNS
 # A record: quoted runs (which may span lines), or text without quotes or line
 # breaks, or a lone carriage return; possessive quantifiers keep matching linear.
 RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))++'
-# One field, matched after a comma is put in front of the record.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field, matched after a comma is put in front of the record. Text after a
+# closing quote (as in '"a"b') stays part of the field.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 # The missing-value markers a raw CSV load turns into NULL: the empty string
 # and these eighteen tokens, matched exactly (case-sensitive, untrimmed).
@@ -48,9 +50,10 @@ FILE_COLUMNS = ["file_id", "path", "exported_at", "received_at"]
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract(field, QUOTED_PATTERN, 1)
+    after = F.regexp_extract(field, QUOTED_PATTERN, 2)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
+    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def record_fields(text: Column) -> Column:
