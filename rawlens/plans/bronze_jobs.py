@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rawlens.operators import cleaning, profiling, similarity, sketches
+from rawlens.operators import cleaning, imputation, profiling, similarity, sketches
 from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS, BRONZE_TEXT_COLUMNS
 from rawlens.sources.parquet import bronze, rating_codes
@@ -484,3 +484,8 @@ def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame
 def title_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of show_ids linked by shared normalised titles, transitively."""
     return similarity.title_clusters(bronze(spark, base_dir))
+
+
+def rating_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted standard rating for rows whose rating is missing or not a rating code."""
+    return imputation.impute_ratings(bronze(spark, base_dir), rating_codes(spark, base_dir))
