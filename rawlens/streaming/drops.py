@@ -106,13 +106,21 @@ def start_rating_counts(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 
 def start_daily_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       lateness: str = "30 days", available_now: bool = True,
+                       lateness: str | None = None, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running count of records per UTC export day and type, accepting files up to ``lateness`` late."""
+    """Running count of records per UTC export day and type.
+
+    Late files are counted in their export day. The state holds one row per
+    day and type, so it grows with the calendar, not with the data, and by
+    default no watermark is set and no file is ever dropped. Passing
+    ``lateness`` (such as ``"30 days"``) lets Spark discard days older than
+    that behind the newest export seen, dropping files later than it.
+    """
     records = stream_records(landing_stream(spark, landing_dir, max_files_per_trigger))
+    if lateness:
+        records = records.withWatermark("exported_at", lateness)
     counts = (
-        records.withWatermark("exported_at", lateness)
-        .groupBy(F.window("exported_at", "1 day").alias("day"), F.col("type"))
+        records.groupBy(F.window("exported_at", "1 day").alias("day"), F.col("type"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select(
             F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / DAY_MICROS).cast("int")).alias(
