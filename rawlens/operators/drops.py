@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawlens.functions.columns import count_rows
+from rawlens.operators.dominance import DEFAULT_WINDOW_ROWS, dominated_counts
 from rawlens.schema import BRONZE_COLUMNS
 from rawlens.sources.csv_text import rows_where
 
-DAY_MICROS = 86_400_000_000
-
-
 def quarantined_files(parsed: DataFrame) -> DataFrame:
     """Files with at least one record whose field count differs from the header's."""
     return rows_where(parsed, F.col("malformed"), [
@@ -62,33 +59,19 @@ def file_report(files: DataFrame, parsed: DataFrame, columns: list[str] | None =
     return summary.join(copies, "file_id").select("file_id", "records", "malformed", "header_in_order", "duplicate_of")
 
 
-def late_files(files: DataFrame) -> DataFrame:
-    """Files received after a file that was exported later than them.
+def late_files(files: DataFrame, window_rows: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
+    """Files received after at least one file that was exported later than them.
 
-    A file ``g`` overtakes ``f`` when ``g`` was exported strictly later and
-    received strictly earlier; then ``g``'s export lies inside ``f``'s delay
-    ``(exported_at, received_at)``. Each file is therefore matched only with
-    files exported on the days its own delay spans: an equi-join on the export
-    day followed by the exact test. The work grows with the number of files
-    exported while a file is in transit, not with all pairs of files.
+    ``overtaken_by`` counts the files exported strictly later and received
+    strictly earlier, computed by :func:`rawlens.operators.dominance.dominated_counts`
+    without forming pairs of files.
     """
     meta = files.select("file_id", "exported_at", "received_at")
-    e_day = F.floor(F.unix_micros("exported_at") / DAY_MICROS)
-    r_day = F.floor(F.unix_micros("received_at") / DAY_MICROS)
-    waiting = meta.select(
-        F.col("file_id").alias("f_id"),
-        F.col("exported_at").alias("f_e"),
-        F.col("received_at").alias("f_r"),
-        F.explode(F.sequence(e_day, F.greatest(e_day, r_day))).alias("_day"),
-    )
-    exported = meta.select(
-        F.col("exported_at").alias("g_e"), F.col("received_at").alias("g_r"), e_day.alias("_day")
-    )
-    overtakes = waiting.join(exported, "_day").where((F.col("g_e") > F.col("f_e")) & (F.col("g_r") < F.col("f_r")))
-    counts = overtakes.groupBy("f_id").agg(count_rows("overtaken_by"))
-    late = meta.join(counts, meta["file_id"] == counts["f_id"])
+    counts = dominated_counts(meta, "file_id", "exported_at", "received_at", window_rows)
+    late = meta.join(counts.where(F.col("n") > 0), "file_id")
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("exported_at")) / 1_000_000).cast("bigint")
-    return late.select("file_id", "exported_at", "received_at", delay.alias("delay_seconds"), "overtaken_by")
+    return late.select("file_id", "exported_at", "received_at", delay.alias("delay_seconds"),
+                       F.col("n").alias("overtaken_by"))
 
 
 def change_summary(records: DataFrame, bronze: DataFrame, key: str = "show_id") -> DataFrame:
