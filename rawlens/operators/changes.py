@@ -77,33 +77,66 @@ def bag_difference(old: DataFrame, new: DataFrame, columns: list[str] | None = N
     )
 
 
-def version_history(records: DataFrame, key: str = "show_id", columns: list[str] | None = None) -> DataFrame:
+def version_history(records: DataFrame, key: str = "show_id", columns: list[str] | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """Versions of each key ordered by (export time, file, record).
 
     A record opens a version unless all its other columns equal those of the
     record just before it (NULL equal to NULL). ``valid_to`` is the next
-    version's ``valid_from``. Records are ordered within each key with window
-    functions; exact repeats inside one file are collapsed first.
+    version's ``valid_from``.
+
+    The records are range-partitioned in that order, so a key with very many
+    records spans several partitions; every window is partitioned by (sort
+    partition, key) and so never holds more than one partition. What crosses
+    a partition boundary (the previous record, earlier versions, the next
+    version's start) comes from summaries with one row per partition or per
+    (partition, key).
     """
     columns = columns or BRONZE_COLUMNS
     values = [c for c in columns if c != key]
-    keyed = records.where(col(key).isNotNull())
-    order = Window.partitionBy(col(key)).orderBy(*[F.col(c) for c in ORDER_COLUMNS])
-    current = F.struct(*[col(c) for c in values])
-    flagged = keyed.select(
-        col(key), *[F.col(c) for c in ORDER_COLUMNS],
-        F.coalesce(~F.lag(current).over(order).eqNullSafe(current), F.lit(True)).alias("_starts"),
+    order = [col(key), *[F.col(c) for c in ORDER_COLUMNS]]
+    keyed = records.where(col(key).isNotNull()).select(
+        col(key).alias("_k"), *[F.col(c) for c in ORDER_COLUMNS], F.struct(*[col(c) for c in values]).alias("_v")
     )
-    starts = flagged.where("_starts")
-    by_start = Window.partitionBy(col(key)).orderBy(*[F.col(c) for c in ORDER_COLUMNS])
-    return starts.select(
-        col(key),
-        F.row_number().over(by_start).cast("int").alias("version"),
+    ordered = keyed.repartitionByRange(partitions, "_k", *ORDER_COLUMNS) if partitions else keyed.orderBy(
+        "_k", *ORDER_COLUMNS)
+    if partitions:
+        ordered = ordered.sortWithinPartitions("_k", *ORDER_COLUMNS)
+    rows = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+    local = Window.partitionBy("_pid", "_k").orderBy(*ORDER_COLUMNS)
+    rows = rows.withColumn("_prev", F.lag("_v").over(local)).withColumn("_first", F.row_number().over(local) == 1)
+
+    last = rows.groupBy("_pid").agg(F.max(F.struct(F.col("_k"), *[F.col(c) for c in ORDER_COLUMNS], "_v")).alias("_last"))
+    carried = last.select(
+        "_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_before")
+    )
+    rows = rows.join(F.broadcast(carried), "_pid", "left")
+    before = F.when(F.col("_before._k") == F.col("_k"), F.col("_before._v"))
+    previous = F.when(F.col("_first"), before).otherwise(F.col("_prev"))
+    flagged = rows.withColumn("_starts", F.coalesce(~previous.eqNullSafe(F.col("_v")), F.lit(True)))
+    flagged = flagged.withColumn("_starts", F.when(previous.isNull(), F.lit(True)).otherwise(F.col("_starts")))
+
+    starts = flagged.where("_starts").select("_pid", "_k", *ORDER_COLUMNS)
+    summary = starts.groupBy("_pid", "_k").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("exported_at").alias("_first_from")
+    )
+    across = Window.partitionBy("_k").orderBy("_pid")
+    summary = summary.select(
+        "_pid", "_k",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first_from").over(across).alias("_next_from"),
+    )
+    within = Window.partitionBy("_pid", "_k").orderBy(*ORDER_COLUMNS)
+    numbered = starts.join(summary, ["_pid", "_k"]).select(
+        F.col("_k").alias(key),
+        (F.col("_offset") + F.row_number().over(within)).cast("int").alias("version"),
         "file_id",
         "record_no",
         F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(by_start).alias("valid_to"),
+        F.coalesce(F.lead("exported_at").over(within), F.col("_next_from")).alias("valid_to"),
     )
+    return numbered
 
 
 def null_share_drift(before: DataFrame, after: DataFrame, columns: list[str], scale: int = 2) -> DataFrame:

@@ -3,10 +3,11 @@
 The load runs in stages so that nothing touches the target until the whole
 input has been parsed and typed:
 
-1. every file is parsed once (JVM-side) and its records, with markers turned
-   into NULL, are written to a staging folder below the shared work folder;
-   malformed files are listed in a quarantine folder and contribute no rows;
-2. one aggregate over the staged records infers a type per column;
+1. every file is parsed once (JVM-side) and the parsed files are written to a
+   staging folder below the shared work folder; malformed files are listed in
+   a quarantine folder and contribute no rows;
+2. one aggregate over the staged records (markers turned into NULL) infers a
+   type per column;
 3. the typed records are written as a new version of the target table, and
    only then does the catalog entry switch to it.
 
@@ -48,8 +49,6 @@ def stage_drops(spark: SparkSession, files: DataFrame, columns: list[str] | None
                             [F.col("file_id"), F.col("path"), F.col("bad_records"), F.col("first_bad_record")])
     quarantine.write.parquet(f"{work}/quarantine")
     records = normalize_nulls(file_records(parsed, columns), columns, tokens)
-    records.write.parquet(f"{work}/records")
-    records = spark.read.parquet(f"{work}/records")
     types = {r["column_name"]: r["data_type"] for r in infer_types(records, columns).collect()}
     return StagedLoad(records, spark.read.parquet(f"{work}/quarantine"), types)
 

@@ -4,6 +4,7 @@ import datetime
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rawlens.plans import drop_jobs as D
 from tests import brute
@@ -136,3 +137,32 @@ def test_ingest_stores_typed_records(spark, base):
     assert Counter(tuple(r) for r in stored.collect()) == Counter(rec["vals"] for rec in _records(base))
     again = D.bronze_ingest(spark, base).collect()
     assert again == shape
+
+
+def test_versions_of_a_key_spanning_partitions(spark):
+    from rawlens.operators import changes
+    from rawlens.schema import BRONZE_COLUMNS
+
+    # Made-up records: one key delivered 400 times, alternating between two
+    # contents in runs, plus a few other keys, split over 7 sort partitions.
+    t0 = datetime.datetime(2026, 1, 1)
+    rows = []
+    for i in range(400):
+        title = "A" if (i // 3) % 2 == 0 else "B"
+        rows.append(("s1", i // 10, i % 10 + 1, t0 + datetime.timedelta(hours=i // 10), title))
+    rows += [("s0", 1, 1, t0, "X"), ("s2", 1, 2, t0, "Y"), ("s2", 2, 1, t0 + datetime.timedelta(days=1), "Y")]
+    schema = "show_id string, file_id bigint, record_no bigint, exported_at timestamp, title string"
+    df = spark.createDataFrame(rows, schema)
+    for c in BRONZE_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("bigint" if c == "release_year" else "string"))
+    got = sorted(tuple(r) for r in changes.version_history(df, partitions=7).collect())
+    want = []
+    by_key = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r[0], r[3], r[1], r[2])):
+        by_key[r[0]].append(r)
+    for k, recs in by_key.items():
+        starts = [recs[0]] + [b for a, b in zip(recs, recs[1:]) if a[4] != b[4]]
+        for i, s in enumerate(starts):
+            want.append((k, i + 1, s[1], s[2], s[3], starts[i + 1][3] if i + 1 < len(starts) else None))
+    assert got == sorted(want)
