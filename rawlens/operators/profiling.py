@@ -85,9 +85,12 @@ def untrimmed_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     A row padded in several columns appears once; a stored repeat appears
     again. The filter runs right after the scan, with no shuffle.
     """
-    cond = F.lit(False)
+    cond = None
     for c in columns:
-        cond = cond | is_padded(col(c))
+        padded = col(c) != F.trim(col(c))
+        cond = padded if cond is None else cond | padded
+    # A NULL comparison drops the row like a false one; keeping the bare
+    # comparison lets Spark push an IsNotNull filter into the scan.
     return df.where(cond)
 
 
