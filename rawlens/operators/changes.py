@@ -40,14 +40,18 @@ def latest_versions(records: DataFrame, key: str = "show_id", columns: list[str]
     )
 
 
-def upsert(bronze: DataFrame, winners: DataFrame, key: str = "show_id", columns: list[str] | None = None) -> DataFrame:
+def upsert(bronze: DataFrame, winners: DataFrame, key: str = "show_id", columns: list[str] | None = None,
+           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The stored table after merging one newest record per key.
 
     Stored rows whose key a winner carries are replaced (all copies); every
     winner is added once; rows with a NULL key and untouched repeats stay.
+    A delivery's keys are usually few next to the stored table, so they are
+    broadcast when provably small and the stored rows are filtered where they
+    lie, without a shuffle.
     """
     columns = columns or BRONZE_COLUMNS
-    keys = winners.select(col(key).alias("_k"))
+    keys, _ = broadcast_if_small(winners.select(col(key).alias("_k")), broadcast_rows)
     kept = bronze.join(keys, bronze[key] == keys["_k"], "left_anti")
     return kept.select(*[col(c) for c in columns]).unionByName(winners.select(*[col(c) for c in columns]))
 

@@ -17,6 +17,7 @@ from rawlens.functions.text import added_date, duration_unit, duration_value, is
 from rawlens.operators.common import broadcast_if_small
 
 LOOKUP_BROADCAST_ROWS = 100_000
+REPEATED_KEY_BROADCAST_ROWS = 1_000_000
 
 
 def misplaced_durations(df: DataFrame, rating: str = "rating", keep: list[str] | None = None) -> DataFrame:
@@ -113,7 +114,9 @@ def silver_titles(df: DataFrame, codes: DataFrame) -> DataFrame:
     When a key holds several different rows, the most complete one is kept
     (most non-NULL fields, then the latest added date, then the greatest row),
     chosen with a partially aggregated ``max`` so a hot key never lands whole
-    in one task.
+    in one task. Only rows whose key repeats are shuffled: the repeated keys
+    are found by counting keys alone and, when provably few, broadcast; rows
+    with a key of their own pass straight through.
     """
     moved = is_misplaced_duration(F.col("rating")) & F.col("duration").isNull()
     duration_text = F.when(moved, F.col("rating")).otherwise(F.col("duration"))
@@ -136,12 +139,19 @@ def silver_titles(df: DataFrame, codes: DataFrame) -> DataFrame:
     )
     fields = [c for c in base.columns if c != "show_id"]
     filled = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in fields)
-    ranked = base.withColumn("_filled", filled)
-    best = ranked.groupBy("show_id").agg(
+    repeated = base.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("show_id")
+    repeated, small = broadcast_if_small(repeated, REPEATED_KEY_BROADCAST_ROWS)
+    if small:
+        single = base.join(repeated, "show_id", "left_anti")
+        several = base.join(repeated, "show_id", "left_semi")
+    else:
+        single = base.limit(0)
+        several = base
+    best = several.withColumn("_filled", filled).groupBy("show_id").agg(
         F.max(F.struct(F.col("_filled"), F.coalesce("added_date", F.lit("0001-01-01").cast("date")),
                        *[F.col(c) for c in fields])).alias("_best")
     )
-    picked = best.select("show_id", *[F.col(f"_best.{c}").alias(c) for c in fields])
+    picked = single.unionByName(best.select("show_id", *[F.col(f"_best.{c}").alias(c) for c in fields]))
     standard = standardize_ratings(picked, codes, "rating", keep=picked.columns)
     return standard.select(
         "show_id", "type", "title", "directors", "cast_members", "countries", "added_date", "release_year",

@@ -113,3 +113,24 @@ def test_rating_lookup_keeps_every_row(spark):
     assert len(got) == 4
     assert ("s1", "tv-ma ", "TV-MA", "TV", 17, "adults") in got
     assert ("s2", "84 min", None, None, None, None) in got
+
+
+def test_silver_rows(spark):
+    codes = _frame(spark, [("PG-13", "PG-13", "MPA", 13, "teens"), ("TV-MA", "TV-MA", "TV", 17, "adults")],
+                   "rating string, standard_rating string, board string, min_age int, audience string")
+    cols = "show_id string, type string, title string, director string, cast string, country string, " \
+           "date_added string, release_year bigint, rating string, duration string, listed_in string, description string"
+    # Made-up catalogue rows: a misplaced duration, a repeated key with a less complete copy, no key.
+    rows = [
+        ("s1", "movie", " Alpha ", "A, B", None, "France,", "May 1, 2021", 2020, "84 min", None, "Dramas", "d"),
+        ("S1 ", "Movie", "Alpha", None, None, None, None, 2020, "PG-13", None, None, None),
+        ("s2", "TV Show", "Beta", None, "X", "India", "June 2, 2020", 2019, "tv-ma", "2 Seasons", "Kids' TV, Dramas", "e"),
+        (None, "Movie", "Gamma", None, None, None, None, 2000, "PG-13", "90 min", None, None),
+    ]
+    out = {r["show_id"]: r for r in cleaning.silver_titles(_frame(spark, rows, cols), codes).collect()}
+    assert sorted(out) == ["s1", "s2"]
+    s1, s2 = out["s1"], out["s2"]
+    assert (s1["type"], s1["title"], s1["directors"], s1["countries"]) == ("Movie", "Alpha", ["A", "B"], ["France"])
+    assert (s1["duration_value"], s1["duration_unit"], s1["rating"]) == (84, "min", None)
+    assert (s2["rating"], s2["min_age"], s2["duration_unit"], s2["genres"]) == ("TV-MA", 17, "season", ["Kids' TV", "Dramas"])
+    assert str(s2["added_date"]) == "2020-06-02"
