@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rawlens.operators import changes, drops as drop_ops
 from rawlens.plans import ingest
 from rawlens.schema import BRONZE_COLUMNS
-from rawlens.session import fresh_dir
+from rawlens.session import fresh_dir, shared_dir
 from rawlens.sources import csv_text
 from rawlens.sources.parquet import bronze, drops
 
@@ -91,8 +91,13 @@ def drops_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bronze table after merging the newest delivered version of each title."""
-    winners = changes.latest_versions(_with_year(_normalized(spark, base_dir, ["file_id", "exported_at"])))
+    """The bronze table after merging the newest delivered version of each title.
+
+    The winners are checkpointed so the files are parsed once although the
+    merge reads the winners twice (their keys, then their rows).
+    """
+    shared_dir(spark)
+    winners = changes.latest_versions(_with_year(_normalized(spark, base_dir, ["file_id", "exported_at"]))).checkpoint()
     return changes.upsert(bronze(spark, base_dir), winners)
 
 
@@ -108,8 +113,13 @@ def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per file: records updating stored titles, adding new ones, or without a key."""
-    return drop_ops.change_summary(_normalized(spark, base_dir), bronze(spark, base_dir))
+    """Per file: records updating stored titles, adding new ones, or without a key.
+
+    The parsed records are checkpointed, since the summary reads them twice.
+    """
+    shared_dir(spark)
+    records = _normalized(spark, base_dir).select("file_id", "show_id").checkpoint()
+    return drop_ops.change_summary(records, bronze(spark, base_dir))
 
 
 def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
