@@ -32,10 +32,3 @@ def with_fingerprint(df: DataFrame, columns: list[str] | None = None, names: tup
     h1, h2 = fingerprint(columns or df.columns)
     return df.withColumn(names[0], h1).withColumn(names[1], h2)
 
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """``left.c <=> right.c`` for every listed column."""
-    cond = F.lit(True)
-    for name in columns:
-        cond = cond & left[name].eqNullSafe(right[name])
-    return cond

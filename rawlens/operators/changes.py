@@ -157,7 +157,3 @@ def null_share_drift(before: DataFrame, after: DataFrame, columns: list[str], sc
     change = F.round(F.col("drops_null_percent") - F.col("bronze_null_percent"), scale)
     return joined.select("column_name", "bronze_null_percent", "drops_null_percent", change.alias("change"))
 
-
-def duplicate_groups_count(df: DataFrame) -> DataFrame:
-    fp = with_fingerprint(df, df.columns)
-    return fp.groupBy("_h1", "_h2").agg(count_rows("_n"))

@@ -98,3 +98,18 @@ def change_summary(records: DataFrame, bronze: DataFrame, key: str = "show_id",
         F.count_if(F.col("_k").isNotNull() & F.col("_known").isNull()).alias("additions"),
         F.count_if(F.col("_k").isNull()).alias("keyless"),
     )
+
+
+def null_marker_usage(records: DataFrame, columns: list[str], tokens: list[str]) -> DataFrame:
+    """Per file, column and marker: how many fields hold that missing-value marker.
+
+    ``records`` are the text records as parsed (before markers become NULL).
+    The fields of all columns are unpivoted and counted in one grouping,
+    combined inside each task first; the marker list is a literal filter.
+    """
+    fields = records.select("file_id", *columns).unpivot(["file_id"], columns, "column_name", "marker")
+    return (
+        fields.where(F.col("marker").isin(tokens))
+        .groupBy("file_id", "column_name", "marker")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )

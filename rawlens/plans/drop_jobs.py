@@ -43,6 +43,11 @@ def csv_null_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return _normalized(spark, base_dir)
 
 
+def drop_null_markers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file and column, how often each missing-value marker occurs."""
+    return drop_ops.null_marker_usage(_records(spark, base_dir), BRONZE_COLUMNS, csv_text.DEFAULT_NULL_TOKENS)
+
+
 def csv_infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """The type a load gives each column, inferred over all records."""
     return csv_text.infer_types(_normalized(spark, base_dir), BRONZE_COLUMNS)

@@ -134,3 +134,13 @@ def test_type_inference_cases(spark):
 def test_parse_runs_once_in_plan(spark, sf001):
     plan = D.csv_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all(regexp_replace(content") == 1
+
+
+def test_null_markers(spark, base):
+    want = Counter()
+    for r in brute.scan(base):
+        for c, v in zip(brute.BRONZE, r[2:]):
+            if v in brute.TOKENS:
+                want[(r[0], c, v)] += 1
+    got = {(r[0], r[1], r[2]): r[3] for r in D.drop_null_markers(spark, base).collect()}
+    assert got == dict(want) and want

@@ -97,3 +97,18 @@ def test_upsert_late_file_never_overrides_newer(spark):
     got = sorted((r["show_id"] or "", r["title"], r["rating"], r["release_year"]) for r in table.collect())
     assert got == [("", "Keyless", "R", 2000), ("s1", "T", "PG", 2021), ("s2", "T", "TV-MA", 2020),
                    ("s3", "T", None, 2020), ("s9", "Untouched", "R", 2000)]
+
+
+def test_compaction_writes_the_merged_table(spark):
+    def start(landing, work):
+        return [S.start_change_log(spark, landing, f"{work}/log", f"{work}/cp", max_files_per_trigger=2)]
+
+    work = _run(spark, start)
+    stored = spark.createDataFrame(
+        [("s9", "Movie", "Untouched", None, None, None, None, 2000, "R", None, None, None)],
+        ", ".join(f"`{c}` {'bigint' if c == 'release_year' else 'string'}" for c in BRONZE_COLUMNS),
+    )
+    log = S.read_committed(spark, f"{work}/log")
+    S.compact(stored, log, "compacted_probe", f"{work}/table")
+    got = sorted(r["show_id"] for r in spark.table("compacted_probe").collect())
+    assert got == ["s1", "s2", "s3", "s9"]
