@@ -108,15 +108,14 @@ def preview(df: DataFrame, columns: list[str], n: int = 20, order_by: list[str]
 
 def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``(ordinal_position, column_name, data_type)`` from the schema; no scan."""
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    schema = T.StructType(
-        [
-            T.StructField("ordinal_position", T.IntegerType(), False),
-            T.StructField("column_name", T.StringType(), False),
-            T.StructField("data_type", T.StringType(), False),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    rows = [
+        F.struct(F.lit(i + 1).alias("ordinal_position"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    if not rows:
+        return spark.createDataFrame([], "ordinal_position int, column_name string, data_type string")
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def text_columns(df: DataFrame) -> list[str]:
