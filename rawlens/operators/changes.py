@@ -20,6 +20,7 @@ from rawlens.functions.columns import col, count_rows
 from rawlens.functions.rows import with_fingerprint
 from rawlens.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, exact_percent, rows_of_structs
 from rawlens.schema import BRONZE_COLUMNS
+from rawlens.session import shared_dir
 
 ORDER_COLUMNS = ["exported_at", "file_id", "record_no"]
 
@@ -106,6 +107,7 @@ def version_history(records: DataFrame, key: str = "show_id", columns: list[str]
         "_k", *ORDER_COLUMNS)
     if partitions:
         ordered = ordered.sortWithinPartitions("_k", *ORDER_COLUMNS)
+    shared_dir(records.sparkSession)
     rows = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint()
 
     local = Window.partitionBy("_pid", "_k").orderBy(*ORDER_COLUMNS)

@@ -23,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rawlens.session import shared_dir
+
 DEFAULT_WINDOW_ROWS = 1 << 17
 
 
@@ -34,6 +36,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "_rank") -> Data
     the partition. The sorted rows are checkpointed so both uses see the same
     partitioning.
     """
+    shared_dir(df.sparkSession)
     ordered = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
