@@ -29,7 +29,7 @@ def _q(c: str) -> str:
     return f'"{c}"'
 
 
-# --- the profiling script's statements -----------------------------------------
+# --- the core profile of a raw table --------------------------------------------
 
 def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows stored in the bronze table."""
