@@ -16,9 +16,10 @@ MONTH_NAMES = [
     "july", "august", "september", "october", "november", "december",
 ]
 
-_DATE_PATTERN = r"(?i)^(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4})$"
-_DURATION_PATTERN = r"(?i)^([0-9]+) (min|seasons?)$"
-_MINUTES_PATTERN = r"(?i)^[0-9]+ min$"
+# Patterns end in \z: Java's $ would also accept a value ending in a line break.
+_DATE_PATTERN = r"(?i)^(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4})\z"
+_DURATION_PATTERN = r"(?i)^([0-9]+) (min|seasons?)\z"
+_MINUTES_PATTERN = r"(?i)^[0-9]+ min\z"
 
 
 def strip_spaces(c: Column) -> Column:

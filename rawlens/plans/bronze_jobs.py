@@ -19,7 +19,7 @@ from rawlens.sources.parquet import bronze, rating_codes
 PADDING_CHECKED = ["title", "director", "country", "listed_in"]
 CRITICAL_COLUMNS = ["show_id", "title", "type", "release_year"]
 PATTERN_COLUMNS = ["show_id", "type", "date_added", "release_year", "rating", "duration"]
-SHOW_ID_FORM = r"^s[0-9]+$"
+SHOW_ID_FORM = r"^s[0-9]+\z"
 
 # Column lists written for SQL: "cast" is a keyword and must be quoted.
 _SQL_COLUMNS = ", ".join(f'"{c}"' for c in BRONZE_COLUMNS)

@@ -146,6 +146,14 @@ def normalize_nulls(df: DataFrame, columns: list[str], tokens: list[str] | None
     )
 
 
+def matches_whole(c: Column, pattern: str) -> Column:
+    """``c`` matches ``pattern`` as a whole: a final ``$`` must be the end of the value.
+
+    Java's ``$`` also matches before a closing line break, so it is read as ``\\z``.
+    """
+    return c.rlike(pattern[:-1] + r"\z" if pattern.endswith("$") else pattern)
+
+
 def _all_match(c: Column, cond: Column) -> Column:
     return F.bool_and(F.when(c.isNotNull(), cond))
 
@@ -162,9 +170,9 @@ def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
     for i, name in enumerate(columns):
         c = F.col(name)
         aggs += [
-            _all_match(c, c.rlike(BIGINT_PATTERN) & c.try_cast("bigint").isNotNull()).alias(f"b{i}"),
-            _all_match(c, c.rlike(DOUBLE_PATTERN) & c.try_cast("double").isNotNull()).alias(f"d{i}"),
-            _all_match(c, c.rlike(BOOLEAN_PATTERN)).alias(f"t{i}"),
+            _all_match(c, matches_whole(c, BIGINT_PATTERN) & c.try_cast("bigint").isNotNull()).alias(f"b{i}"),
+            _all_match(c, matches_whole(c, DOUBLE_PATTERN) & c.try_cast("double").isNotNull()).alias(f"d{i}"),
+            _all_match(c, matches_whole(c, BOOLEAN_PATTERN)).alias(f"t{i}"),
         ]
     structs = []
     for i, name in enumerate(columns):
@@ -182,11 +190,11 @@ def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
 def typed_value(c: Column, data_type: str) -> Column:
     """A text value as the inferred type; surrounding spaces are ignored for numbers."""
     if data_type == "bigint":
-        return F.when(c.rlike(BIGINT_PATTERN), F.trim(c, F.lit(" \t\r\n\f\u000b")).try_cast("bigint"))
+        return F.when(matches_whole(c, BIGINT_PATTERN), F.trim(c, F.lit(" \t\r\n\f\u000b")).try_cast("bigint"))
     if data_type == "double":
-        return F.when(c.rlike(DOUBLE_PATTERN), F.trim(c, F.lit(" \t\r\n\f\u000b")).try_cast("double"))
+        return F.when(matches_whole(c, DOUBLE_PATTERN), F.trim(c, F.lit(" \t\r\n\f\u000b")).try_cast("double"))
     if data_type == "boolean":
-        return F.when(c.rlike(BOOLEAN_PATTERN), F.lower(c) == "true")
+        return F.when(matches_whole(c, BOOLEAN_PATTERN), F.lower(c) == "true")
     return c
 
 

@@ -134,3 +134,20 @@ def test_silver_rows(spark):
     assert (s1["duration_value"], s1["duration_unit"], s1["rating"]) == (84, "min", None)
     assert (s2["rating"], s2["min_age"], s2["duration_unit"], s2["genres"]) == ("TV-MA", 17, "season", ["Kids' TV", "Dramas"])
     assert str(s2["added_date"]) == "2020-06-02"
+
+
+def test_patterns_cover_the_whole_value(spark):
+    # Made-up values ending in a line break must not pass as well-formed.
+    ids = _frame(spark, [("s12",), ("s12\n",), ("S12",), (" s12",)], "show_id string").withColumn("title", F.lit("t"))
+    bad = sorted(r["show_id"] for r in profiling.malformed_keys(ids, "show_id", r"^s[0-9]+\z", ["show_id", "title"]).collect())
+    assert bad == sorted(["s12\n", "S12", " s12"])
+    dates = _frame(spark, [("May 1, 2021\n",), ("May 1, 2021",)], "date_added string").withColumn("show_id", F.lit("s"))
+    assert [r["added_date"] is None for r in cleaning.parse_added_dates(dates).collect()] == [True, False]
+    rating = _frame(spark, [("84 min\n",), ("84 min",)], "rating string").withColumn("show_id", F.lit("s"))
+    assert [r["rating"] for r in cleaning.misplaced_durations(rating, keep=["show_id", "rating"]).collect()] == ["84 min"]
+
+
+def test_boolean_inference_needs_the_whole_value(spark):
+    from rawlens.sources import csv_text
+    df = _frame(spark, [("true\n",), ("false",)], "flag string")
+    assert csv_text.infer_types(df, ["flag"]).collect()[0]["data_type"] == "string"
