@@ -2,8 +2,8 @@
 
 * distinct counts merge HyperLogLog sketches built per task, so only the
   sketches (kilobytes) reach the final aggregate;
-* heavy values come from a partially aggregated frequency count cut at a
-  share of the row count, so rare values never leave their task in bulk;
+* heavy values are found by counting hash buckets first and then counting
+  exactly only the values in buckets heavy enough to matter;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
 * surplus copies are counted over 128-bit row fingerprints, so whole rows
   are never grouped.
@@ -43,18 +43,31 @@ def distinct_estimates(df: DataFrame, columns: list[str] | None = None, lg_k: in
     return df.agg(*aggs).select(rows_of_structs(*structs))
 
 
-def heavy_values(df: DataFrame, columns: list[str], share: float = 0.0075, count_name: str = "n_estimate") -> DataFrame:
-    """Values holding at least ``share`` of all rows, per column, with their counts.
+def heavy_values(df: DataFrame, columns: list[str], share: float = 0.0075, count_name: str = "n_estimate",
+                 buckets: int = 1 << 16) -> DataFrame:
+    """Values holding at least ``share`` of all rows, per column, with their exact counts.
 
-    Counts are combined inside each task before the shuffle, so a column with
-    few distinct values moves almost nothing. The row count is read first
-    (from Parquet footers when the input is a plain scan). NULL is not a value.
+    The first pass counts rows per (column, hash bucket of the value): at most
+    ``buckets`` groups per column and task cross the shuffle, whatever the
+    number of distinct values. A bucket holds at least as many rows as any
+    value in it, so only buckets reaching the threshold can hold a reported
+    value; there are at most ``1 / share`` of them per column, a bound that
+    makes them safe to broadcast. The second pass counts exactly only the
+    values falling in those buckets. NULL is not a value here.
     """
     rows = df.count()
-    freq = long_values(df, columns).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        count_rows(count_name)
+    threshold = F.lit(rows * share)
+    cells = long_values(df, columns).where(F.col("value").isNotNull()).withColumn(
+        "_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets))
     )
-    return freq.where(F.col(count_name) >= F.lit(rows * share)).select("column_name", "value", count_name)
+    busy = (
+        cells.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= threshold)
+        .select("column_name", "_bucket")
+    )
+    candidates = cells.join(F.broadcast(busy), ["column_name", "_bucket"], "left_semi")
+    freq = candidates.groupBy("column_name", "value").agg(count_rows(count_name))
+    return freq.where(F.col(count_name) >= threshold).select("column_name", "value", count_name)
 
 
 def quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:
