@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rawlens.session import shared_dir
+
 # Upper bound on rows a side may have before it is shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -12,13 +14,18 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The count runs one small job over ``df`` (which should already be reduced,
-    such as a set of candidate keys). Above the bound the frame is returned
+    At most ``max_rows + 1`` rows of ``df`` (which should already be reduced,
+    such as a set of candidate keys) are checkpointed to the shared folder and
+    counted. When they fit, that checkpoint is what gets broadcast, so the
+    work behind ``df`` runs once. Above the bound the frame is returned
     unhinted, so Spark plans a shuffle join and adaptive execution may still
     pick a broadcast once it has measured the stage.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df) if small else df), small
+    shared_dir(df.sparkSession)
+    probe = df.limit(max_rows + 1).checkpoint()
+    if probe.count() <= max_rows:
+        return F.broadcast(probe), True
+    return df, False
 
 
 def exact_percent(part: Column, total: Column, scale: int = 2) -> Column:
