@@ -46,10 +46,17 @@ def word_shingles(words: Column, size: int = 3) -> Column:
     )
 
 
-def minhash_signature(shingles: Column, num_hashes: int) -> Column:
-    """``num_hashes`` minimum hash values of a set of 64-bit hashes, one per seed."""
-    seeds = F.sequence(F.lit(1), F.lit(num_hashes))
-    return F.transform(seeds, lambda s: F.array_min(F.transform(shingles, lambda h: F.xxhash64(s, h))))
+def minhash_signatures(texts: DataFrame, keys: list[str], shingles: str, num_hashes: int) -> DataFrame:
+    """``(*keys, _sig)``: for each text, the minimum of ``num_hashes`` seeded hashes over its shingles.
+
+    The shingles are exploded and each seed's minimum is an ordinary ``min``
+    aggregate, so the hashing runs in generated code; rows of one text sit in
+    one task, so the aggregate combines them before any shuffle.
+    """
+    exploded = texts.select(*keys, F.explode(shingles).alias("_s"))
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("_s"))).alias(f"_m{i}") for i in range(num_hashes)]
+    signed = exploded.groupBy(*keys).agg(*mins)
+    return signed.select(*keys, F.array(*[F.col(f"_m{i}") for i in range(num_hashes)]).alias("_sig"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -75,8 +82,7 @@ def near_duplicate_pairs(df: DataFrame, key: str = "show_id", text: str = "descr
     texts = rows.groupBy("_t1", "_t2").agg(F.any_value("_sh").alias("_sh"))
     owners = rows.select("_key", "_t1", "_t2").distinct()
 
-    hashed = texts.select("_t1", "_t2", F.transform("_sh", lambda x: F.xxhash64(x)).alias("_hs"))
-    signed = hashed.select("_t1", "_t2", minhash_signature(F.col("_hs"), bands * rows_per_band).alias("_sig"))
+    signed = minhash_signatures(texts, ["_t1", "_t2"], "_sh", bands * rows_per_band)
     band_ids = F.sequence(F.lit(0), F.lit(bands - 1))
     buckets = signed.select(
         "_t1", "_t2",
