@@ -166,3 +166,13 @@ def test_versions_of_a_key_spanning_partitions(spark):
         for i, s in enumerate(starts):
             want.append((k, i + 1, s[1], s[2], s[3], starts[i + 1][3] if i + 1 < len(starts) else None))
     assert got == sorted(want)
+
+
+def test_ingest_then_profile_equals_profile_of_loaded_records(spark, base):
+    from rawlens.plans.report import profile
+    got = sorted(tuple(r) for r in D.ingest_then_profile(spark, base).collect())
+    rows = [rec["vals"] for rec in _records(base)]
+    loaded = spark.createDataFrame(rows, ", ".join(f"`{c}` {'bigint' if c == 'release_year' else 'string'}"
+                                                   for c in brute.BRONZE))
+    want = sorted(tuple(r) for r in profile(loaded).collect())
+    assert got == want
