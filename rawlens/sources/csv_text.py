@@ -50,10 +50,24 @@ FILE_COLUMNS = ["file_id", "path", "exported_at", "received_at"]
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, QUOTED_PATTERN, 1)
-    after = F.regexp_extract(field, QUOTED_PATTERN, 2)
-    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
-    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    """A field without its enclosing quotes, each doubled quote standing for one.
+
+    The usual shape, one quoted run and nothing after it, is handled with
+    plain string functions; only other shapes fall back to the regex.
+    """
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    single_run = (
+        field.endswith('"') & (F.length(field) >= 2)
+        & (F.instr(F.replace(inner, F.lit('""'), F.lit("")), '"') == 0)
+    )
+    head = F.regexp_extract(field, QUOTED_PATTERN, 1)
+    tail = F.regexp_extract(field, QUOTED_PATTERN, 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(single_run, F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(field.rlike(QUOTED_PATTERN), F.concat(F.replace(head, F.lit('""'), F.lit('"')), tail))
+        .otherwise(field)
+    )
 
 
 def record_fields(text: Column) -> Column:
