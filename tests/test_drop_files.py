@@ -144,3 +144,31 @@ def test_null_markers(spark, base):
                 want[(r[0], c, v)] += 1
     got = {(r[0], r[1], r[2]): r[3] for r in D.drop_null_markers(spark, base).collect()}
     assert got == dict(want) and want
+
+
+def test_parser_matches_python_csv_on_generated_files(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(11)
+    # Made-up field values mixing quotes, commas, line breaks, padding and markers.
+    pieces = ["a", "B c", '"', '""', ",", "\n", "\r\n", " ", "NA", "é", "x,y", 'say "hi"', ""]
+    texts, expected = [], []
+    for f in range(12):
+        width = rng.randint(1, 5)
+        rows = [[f"h{i}" for i in range(width)]]
+        rows += [["".join(rng.choice(pieces) for _ in range(rng.randint(0, 3))) for _ in range(width)]
+                 for _ in range(rng.randint(0, 8))]
+        buf = io.StringIO()
+        quoting = csv.QUOTE_ALL if f % 3 == 0 else csv.QUOTE_MINIMAL
+        csv.writer(buf, quoting=quoting, lineterminator="\r\n" if f % 2 else "\n").writerows(rows)
+        text = buf.getvalue()
+        texts.append(("﻿" if f % 4 == 0 else "") + text)
+        parsed = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        expected.append(parsed)
+    files = _sample_files(spark, texts)
+    got = {r["file_id"]: [list(r["header"])] + [list(x) for x in r["records"]]
+           for r in csv_text.parse_files(files).collect()}
+    for i, want in enumerate(expected):
+        assert got[i + 1] == want, i
