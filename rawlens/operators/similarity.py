@@ -1,8 +1,9 @@
 """Finding the same title catalogued twice.
 
 Near-duplicate synopses use MinHash signatures with banded locality-sensitive
-hashing. Identical shingle sets are collapsed first, so a synopsis repeated on
-many rows is signed and compared once. Rows meet only through band buckets,
+hashing. Identical synopses are collapsed first (partially, inside each task),
+so a synopsis repeated on many rows is shingled, signed and compared once; the
+shingle sets are checkpointed because signing and verification both read them. Rows meet only through band buckets,
 and every candidate's Jaccard similarity is recomputed exactly from the
 shingle sets before it is reported.
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawlens.functions.columns import col, count_rows
-from rawlens.session import fresh_dir
+from rawlens.session import fresh_dir, shared_dir
 
 DEFAULT_BANDS = 10
 DEFAULT_ROWS_PER_BAND = 4
@@ -72,15 +73,19 @@ def near_duplicate_pairs(df: DataFrame, key: str = "show_id", text: str = "descr
     4 hashes, a pair at similarity 0.8 becomes a candidate with probability
     0.995 and a pair at 0.3 with probability under 0.08.
     """
-    worded = df.where(col(key).isNotNull() & col(text).isNotNull()).select(
-        col(key).alias("_key"), words_of(col(text)).alias("_w")
+    base = df.where(col(key).isNotNull() & col(text).isNotNull()).select(
+        col(key).alias("_key"), col(text).alias("_text"),
+        F.xxhash64(col(text)).alias("_t1"), F.xxhash64(F.lit(7), col(text)).alias("_t2"),
     )
-    rows = worded.select("_key", word_shingles(F.col("_w")).alias("_sh")).where(F.size("_sh") > 0)
-    rows = rows.withColumn("_sorted", F.array_sort("_sh")).select(
-        "_key", "_sh", F.xxhash64("_sorted").alias("_t1"), F.xxhash64(F.lit(7), "_sorted").alias("_t2")
+    distinct_texts = base.groupBy("_t1", "_t2").agg(F.any_value("_text").alias("_text"))
+    worded = distinct_texts.select("_t1", "_t2", words_of(F.col("_text")).alias("_w"))
+    shared_dir(df.sparkSession)
+    texts = (
+        worded.select("_t1", "_t2", word_shingles(F.col("_w")).alias("_sh"))
+        .where(F.size("_sh") > 0)
+        .checkpoint()
     )
-    texts = rows.groupBy("_t1", "_t2").agg(F.any_value("_sh").alias("_sh"))
-    owners = rows.select("_key", "_t1", "_t2").distinct()
+    owners = base.select("_key", "_t1", "_t2").distinct().join(texts.select("_t1", "_t2"), ["_t1", "_t2"], "left_semi")
 
     signed = minhash_signatures(texts, ["_t1", "_t2"], "_sh", bands * rows_per_band)
     band_ids = F.sequence(F.lit(0), F.lit(bands - 1))
