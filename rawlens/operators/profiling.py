@@ -200,7 +200,7 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         F.min(F.length(v)).alias("min_length"),
         F.max(F.length(v)).alias("max_length"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
     out = names.join(F.broadcast(stats), "column_name", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
