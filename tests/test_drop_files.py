@@ -4,7 +4,6 @@ import datetime
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from rawlens.operators import drops as drop_ops
 from rawlens.plans import drop_jobs as D

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rawlens.operators import imputation, similarity, sketches
+from rawlens.operators import imputation, similarity
 from rawlens.plans import bronze_jobs as J
 from tests import brute
 
