@@ -25,15 +25,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rawlens.operators import changes
-from rawlens.schema import BRONZE_COLUMNS, DROPS_SCHEMA
+from rawlens.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DROPS_SCHEMA
 from rawlens.sources import csv_text
 from rawlens.sources.tables import replace_table
 
 DAY_MICROS = 86_400_000_000
 RECORD_COLUMNS = ["file_id", "record_no", *BRONZE_COLUMNS]
+RECORD_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("record_no", T.LongType())] + list(BRONZE_SCHEMA.fields)
+)
+CHANGE_SCHEMA = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField("exported_at", T.TimestampType())])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("bad_records", T.LongType()), T.StructField("first_bad_record", T.LongType()),
+])
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,9 +90,14 @@ def start_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, quarant
     return [q_records, q_bad]
 
 
-def read_committed(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows committed by a file-sink stream (uncommitted files are ignored)."""
-    return spark.read.parquet(folder)
+def read_committed(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows committed by a file-sink stream (uncommitted files are ignored).
+
+    With ``schema`` (such as :data:`RECORD_SCHEMA`), a sink that has committed
+    no rows yet reads as an empty frame instead of failing schema inference.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
 
 
 def _update_log_writer(out_dir: str):

@@ -112,3 +112,12 @@ def test_compaction_writes_the_merged_table(spark):
     S.compact(stored, log, "compacted_probe", f"{work}/table")
     got = sorted(r["show_id"] for r in spark.table("compacted_probe").collect())
     assert got == ["s1", "s2", "s3", "s9"]
+
+
+def test_ingest_of_only_malformed_files_reads_empty(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    _land(spark, f"{work}/landing", [FILES[3]])
+    for q in S.start_ingest(spark, f"{work}/landing", f"{work}/bronze", f"{work}/bad", f"{work}/cp"):
+        q.awaitTermination()
+    assert S.read_committed(spark, f"{work}/bronze", S.RECORD_SCHEMA).count() == 0
+    assert [r["file_id"] for r in S.read_committed(spark, f"{work}/bad", S.QUARANTINE_SCHEMA).collect()] == [4]
