@@ -150,9 +150,23 @@ def start_daily_counts(spark: SparkSession, landing_dir: str, out_dir: str, chec
     )
 
 
-def latest_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str = "n") -> DataFrame:
-    """The newest count per key from an update log."""
-    log = spark.read.parquet(out_dir)
+RATING_COUNTS_SCHEMA = T.StructType([
+    T.StructField("rating", T.StringType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
+DAILY_COUNTS_SCHEMA = T.StructType([
+    T.StructField("export_date", T.DateType()), T.StructField("type", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
+
+
+def latest_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str = "n",
+                  schema: T.StructType | None = None) -> DataFrame:
+    """The newest count per key from an update log.
+
+    With ``schema`` (:data:`RATING_COUNTS_SCHEMA`, :data:`DAILY_COUNTS_SCHEMA`),
+    a log without batches yet reads as empty.
+    """
+    log = (spark.read.schema(schema) if schema is not None else spark.read).parquet(out_dir)
     return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 

@@ -121,3 +121,12 @@ def test_ingest_of_only_malformed_files_reads_empty(spark):
         q.awaitTermination()
     assert S.read_committed(spark, f"{work}/bronze", S.RECORD_SCHEMA).count() == 0
     assert [r["file_id"] for r in S.read_committed(spark, f"{work}/bad", S.QUARANTINE_SCHEMA).collect()] == [4]
+
+
+def test_counts_read_with_schema(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    _land(spark, f"{work}/landing", FILES[:2])
+    S.start_daily_counts(spark, f"{work}/landing", f"{work}/daily", f"{work}/cp").awaitTermination()
+    got = S.latest_counts(spark, f"{work}/daily", ["export_date", "type"], schema=S.DAILY_COUNTS_SCHEMA)
+    assert sorted((str(r[0]), r[1], r[2]) for r in got.collect()) == [
+        ("2026-01-01", "Movie", 2), ("2026-01-01", "TV Show", 1), ("2026-01-05", "Movie", 1)]
