@@ -25,6 +25,7 @@ from rawlens.operators.profiling import shape
 from rawlens.plans.report import profile
 from rawlens.session import fresh_dir
 from rawlens.sources.csv_text import apply_types, file_records, infer_types, normalize_nulls, parse_files, rows_where
+from rawlens.sources.csv_files import read_csv
 from rawlens.sources.jdbc import replace_jdbc
 from rawlens.sources.tables import read_table, replace_table
 from rawlens.schema import BRONZE_COLUMNS
@@ -72,6 +73,23 @@ def ingest_drops(spark: SparkSession, files: DataFrame, table: str, root: str,
     )
 
 
+def ingest_csv_files(spark: SparkSession, paths: str | list[str], table: str, root: str,
+                     tokens: list[str] | None = None, multiline: bool = True) -> DataFrame:
+    """Replace ``table`` with the rows of CSV files on a file system; returns the loaded shape.
+
+    The files are read as text with ``FAILFAST`` and markers become NULL. The
+    type inference then reads every record, so a ragged file stops the job
+    before the target is touched.
+    """
+    raw = read_csv(spark, paths, multiline=multiline)
+    text = normalize_nulls(raw, raw.columns, tokens)
+    types = {r["column_name"]: r["data_type"] for r in infer_types(text, text.columns).collect()}
+    replace_table(apply_types(text, types), table, root)
+    return shape(read_table(spark, table)).select(
+        F.col("row_count").cast("bigint"), F.col("column_count").cast("int")
+    )
+
+
 def ingest_drops_jdbc(spark: SparkSession, files: DataFrame, url: str, table: str, properties: dict[str, str],
                       tokens: list[str] | None = None) -> DataFrame:
     """The same full refresh into a database table over JDBC; returns the loaded shape."""

@@ -77,3 +77,21 @@ def test_jdbc_credentials_stay_out_of_the_url():
     assert props["user"] == "loader" and "secret" not in url
     with pytest.raises(ValueError):
         jdbc.replace_jdbc(None, url + "?user=a&password=b", "t", props)
+
+
+def test_ingest_csv_files_replaces_and_fails_before_touching(spark, sf0001):
+    from rawlens.plans.ingest import ingest_csv_files
+
+    folder = _scratch(spark)
+    good = os.path.join(folder, "good")
+    (bronze(spark, sf0001).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(good))
+    shape = ingest_csv_files(spark, good, "csv_probe", os.path.join(folder, "table")).collect()
+    assert [tuple(r) for r in shape] == [(bronze(spark, sf0001).count(), 12)]
+    assert dict(read_table(spark, "csv_probe").dtypes)["release_year"] == "bigint"
+    bad = os.path.join(folder, "bad.csv")
+    with open(bad, "w", encoding="utf-8") as fh:
+        fh.write("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        ingest_csv_files(spark, bad, "csv_probe", os.path.join(folder, "table"))
+    assert read_table(spark, "csv_probe").count() == bronze(spark, sf0001).count()
