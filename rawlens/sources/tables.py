@@ -25,11 +25,14 @@ def replace_table(df: DataFrame, name: str, root: str, file_format: str = "parqu
     """Store ``df`` as table ``name``, replacing its rows and schema; return the data folder.
 
     ``root`` is the table's folder; each replace writes ``<root>/v-<id>``.
-    No index or load column is added.
+    No index or load column is added. The table is external: dropping its
+    old entry deletes no data. A managed table of that name is refused.
     """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its data, so it is not replaced")
     folder = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     df.write.format(file_format).mode("errorifexists").save(folder)
-    spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")
     spark.catalog.createTable(name, path=folder, source=file_format)
     return folder

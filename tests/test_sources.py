@@ -95,3 +95,10 @@ def test_ingest_csv_files_replaces_and_fails_before_touching(spark, sf0001):
     with pytest.raises(Exception):
         ingest_csv_files(spark, bad, "csv_probe", os.path.join(folder, "table"))
     assert read_table(spark, "csv_probe").count() == bronze(spark, sf0001).count()
+
+
+def test_managed_table_is_not_dropped(spark):
+    spark.range(2).write.mode("overwrite").saveAsTable("managed_probe")
+    with pytest.raises(ValueError):
+        replace_table(spark.range(1), "managed_probe", os.path.join(_scratch(spark), "m"))
+    assert spark.table("managed_probe").count() == 2
