@@ -140,8 +140,10 @@ def match_key_edges(df: DataFrame, key: str = "show_id") -> DataFrame:
 def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, label)``: the smallest node reachable through shared match keys.
 
-    Labels move node -> key -> node each round, keeping the minimum, until a
-    round changes nothing. Each round's labels are written below the shared
+    Labels move node -> key -> node each round, keeping the minimum, and then
+    jump one step along the label chain (a node takes its label's label), so
+    long chains settle in about logarithmically many rounds; the loop stops
+    when a round changes nothing. Each round's labels are written below the shared
     folder and read back, so lineage never grows.
     """
     spark = edges.sparkSession
@@ -152,7 +154,12 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for rnd in range(max_rounds):
         key_labels = edges.join(labels, "node").groupBy("mk").agg(F.min("label").alias("label"))
         offered = edges.join(key_labels, "mk").select("node", "label")
-        new_labels = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        propagated = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes its label's label, halving long chains each round.
+        hop = propagated.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
+        new_labels = propagated.join(hop, propagated["label"] == hop["_via"], "left").select(
+            "node", F.least("label", F.coalesce("_hop", "label")).alias("label")
+        )
         path = f"{work}/labels-{rnd}"
         new_labels.write.parquet(path)
         new_labels = spark.read.parquet(path)

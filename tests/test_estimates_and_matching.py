@@ -171,3 +171,14 @@ def test_rating_model_is_no_worse_than_majority_on_held_out_rows(spark):
     majority = test.where(F.col("standard_rating") == top).count() / test.count()
     assert total == test.count()
     assert accuracy >= majority - 0.01
+
+
+def test_title_clusters_long_chain(spark):
+    # Made-up rows: s000 .. s059 linked in a chain, each sharing one title with the next.
+    rows = []
+    for i in range(60):
+        rows.append((f"s{i:03d}", "Movie", f"T{i}", 2000))
+        rows.append((f"s{i:03d}", "Movie", f"T{i + 1}", 2000))
+    df = spark.createDataFrame(rows, "show_id string, type string, title string, release_year bigint")
+    got = {r[0]: (r[1], r[2]) for r in similarity.title_clusters(df).collect()}
+    assert got == {f"s{i:03d}": ("s000", 60) for i in range(60)}
