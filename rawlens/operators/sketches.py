@@ -55,6 +55,8 @@ def heavy_values(df: DataFrame, columns: list[str], share: float = 0.0075, count
     makes them safe to broadcast. The second pass counts exactly only the
     values falling in those buckets. NULL is not a value here.
     """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie in (0, 1]; it bounds how many buckets are broadcast")
     rows = df.count()
     threshold = F.lit(rows * share)
     cells = long_values(df, columns).where(F.col("value").isNotNull()).withColumn(
