@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "rawlens", shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None, scan_partition_bytes: int | None = None,
+                  shuffle_partition_bytes: int | None = None) -> SparkSession:
     """Return a session with the settings the library is tuned for.
 
     Adaptive query execution coalesces small shuffle partitions and splits
     skewed ones at run time; the session time zone is UTC so that dates derived
     from timestamps do not depend on the machine. On a cluster, pass
     ``master=None`` and let the launcher choose.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions, which
+    adaptive execution then merges toward ``shuffle_partition_bytes`` each;
+    ``scan_partition_bytes`` caps the input read by one scan task.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +36,10 @@ def build_session(master: str | None = None, app_name: str = "rawlens", shuffle_
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if scan_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = str(scan_partition_bytes)
+    if shuffle_partition_bytes:
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(shuffle_partition_bytes)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
