@@ -171,3 +171,17 @@ def test_parser_matches_python_csv_on_generated_files(spark):
            for r in csv_text.parse_files(files).collect()}
     for i, want in enumerate(expected):
         assert got[i + 1] == want, i
+
+
+def test_long_quoted_field_parses(spark):
+    import csv
+    import io
+
+    # Made-up text: a quoted field of about 400 KB full of doubled quotes, commas and line breaks.
+    long_value = 'a "quoted" word, then a line\n' * 15000
+    rows = [["a", "b"], ["1", long_value], ["2", "short"]]
+    buf = io.StringIO()
+    csv.writer(buf).writerows(rows)
+    files = _sample_files(spark, [buf.getvalue()])
+    got = csv_text.scan_records(files, ["a", "b"]).orderBy("record_no").collect()
+    assert [r["a"] for r in got] == ["1", "2"] and got[0]["b"] == long_value
