@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rawlens.operators import changes, drops as drop_ops
 from rawlens.plans import ingest
+from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS
 from rawlens.session import fresh_dir, shared_dir
 from rawlens.sources import csv_text
@@ -132,6 +133,12 @@ def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.null_share_drift(bronze(spark, base_dir), _normalized(spark, base_dir), BRONZE_COLUMNS)
 
 
+def drops_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten-check profile of the records a load would store, computed before loading them."""
+    staged = ingest.stage_drops(spark, drops(spark, base_dir))
+    return profile(ingest.typed_rows(staged))
+
+
 def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full refresh of the bronze table from all delivered files; the loaded shape."""
     return ingest.ingest_drops(spark, drops(spark, base_dir), BRONZE_TABLE, fresh_dir(spark, "bronze"))

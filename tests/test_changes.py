@@ -176,3 +176,9 @@ def test_ingest_then_profile_equals_profile_of_loaded_records(spark, base):
                                                    for c in brute.BRONZE))
     want = sorted(tuple(r) for r in profile(loaded).collect())
     assert got == want
+
+
+def test_profile_before_loading_equals_profile_after(spark, base):
+    before = sorted(tuple(r) for r in D.drops_profile_report(spark, base).collect())
+    after = sorted(tuple(r) for r in D.ingest_then_profile(spark, base).collect())
+    assert before == after
