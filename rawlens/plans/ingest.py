@@ -11,7 +11,9 @@ input has been parsed and typed:
 3. the typed records are written as a new version of the target table, and
    only then does the catalog entry switch to it.
 
-Running the job twice on the same input stores the same rows.
+Running the job twice on the same input stores the same rows. Each run's
+staging folder (parsed files and the quarantine list) stays below the shared
+work folder as the record of that load; retention is left to the operator.
 """
 
 from __future__ import annotations
