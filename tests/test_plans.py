@@ -8,8 +8,8 @@ import pytest
 from rawlens.plans import bronze_jobs, drop_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
-SKIP = {"rating_imputation", "bronze_ingest", "ingest_then_profile", "bronze_load_diff",
-        "near_duplicate_descriptions", "title_duplicate_clusters", "approx_top_values", "late_drops"}
+PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+SKIP: set[str] = set()
 
 
 def _jobs():
@@ -30,9 +30,10 @@ def _optimized(df) -> str:
 
 
 @pytest.mark.parametrize("name,fn", list(_jobs()))
-def test_no_python_in_plan(spark, sf0001, name, fn):
+def test_no_python_and_no_cross_join_in_plan(spark, sf0001, name, fn):
     plan = _plan(fn(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES), name
+    assert not any(node in plan for node in PAIR_NODES), name
 
 
 def test_frequency_table_reads_one_column(spark, sf0001):
