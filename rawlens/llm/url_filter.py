@@ -1,21 +1,19 @@
 """Filter web pages by prefix rules and by a list of blocked addresses.
 
 The list may hold far more addresses than can be sent to every task. A blocked
-Bloom filter of bounded size goes instead: each address sets a few bits in one
-64-bit word, so a test reads a single word. Only pages that pass it, the listed
-ones and a few per cent more, enter the exact join that settles the verdict.
+Bloom filter of bounded size goes instead. Only pages that pass it, the listed ones
+and a few per cent more, enter the exact join that settles the verdict.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from rawlens.llm.bloom import flag_possible
+
 #: (host and path prefix, verdict). The longest rule that fits a page decides.
 Rules = tuple[tuple[str, str], ...]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words of the filter: 2**20 take 8 MB raw and about 20 MB as a table, however long the list is.
-FILTER_WORDS = 1 << 20
-BITS_PER_URL = 4
 
 
 def url_host(url: Column) -> Column:
@@ -48,20 +46,6 @@ def matching_rule(host: Column, path: Column, rules: Rules) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _word(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """The bits an address sets, from six-bit pieces of a second hash."""
-    draw = F.xxhash64(key, F.lit(1))
-    mask = F.lit(0).cast("long")
-    for i in range(BITS_PER_URL):
-        place = F.shiftrightunsigned(draw, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
-
-
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: Rules, url_col: str = "url",
                 listed_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to ``page``.
@@ -76,11 +60,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Rules, url_col: str
                            canonical_url(url).alias("address"))
               .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
     blocked = listed.select(canonical_url(F.col(listed_col)).alias("address")).where("address IS NOT NULL").distinct()
-    bloom = blocked.groupBy(_word(F.col("address")).alias("word")).agg(F.bit_or(_bits(F.col("address"))).alias("set"))
-    tested = (judged.withColumn("word", F.when(F.col("rule").isNull() & F.col("address").isNotNull(), _word(F.col("address"))))
-              .join(F.broadcast(bloom), "word", "left")
-              .withColumn("possible", F.coalesce(F.col("set").bitwiseAND(_bits(F.col("address"))) == _bits(F.col("address")), F.lit(False))))
-    # Only possible hits carry an address into the join; the others match nothing and stay spread out.
+    tested = (flag_possible(judged, "address", blocked)
+              .withColumn("possible", F.col("possible") & F.col("rule").isNull()))
     hits = blocked.withColumn("hit", F.lit(True)).withColumnRenamed("address", "found")
     clear = tested.where(~F.col("possible")).withColumn("hit", F.lit(False))
     certain = (tested.where("possible").join(hits, F.col("address") == F.col("found"), "left")
