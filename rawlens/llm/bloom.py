@@ -15,7 +15,7 @@ BITS_PER_KEY = 4
 
 
 def _word(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).cast("int")
+    return F.xxhash64(key).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int")
 
 
 def _bits(key: Column) -> Column:
