@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawlens.functions.columns import col
-from rawlens.functions.rows import with_fingerprint
-from rawlens.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, exact_percent, rows_of_structs
+from rawlens.operators.common import exact_percent, rows_of_structs
 from rawlens.schema import BRONZE_COLUMNS
 from rawlens.session import shared_dir
 
@@ -41,40 +40,30 @@ def latest_versions(records: DataFrame, key: str = "show_id", columns: list[str]
     )
 
 
-def upsert(bronze: DataFrame, winners: DataFrame, key: str = "show_id", columns: list[str] | None = None,
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def upsert(bronze: DataFrame, winners: DataFrame, key: str = "show_id", columns: list[str] | None = None) -> DataFrame:
     """The stored table after merging one newest record per key.
 
     Stored rows whose key a winner carries are replaced (all copies); every
     winner is added once; rows with a NULL key and untouched repeats stay.
-    A delivery's keys are usually few next to the stored table, so they are
-    broadcast when provably small and the stored rows are filtered where they
-    lie, without a shuffle.
+    Adaptive execution broadcasts the delivered keys if they turn out few.
     """
     columns = columns or BRONZE_COLUMNS
-    keys, _ = broadcast_if_small(winners.select(col(key).alias("_k")), broadcast_rows)
+    keys = winners.select(col(key).alias("_k"))
     kept = bronze.join(keys, bronze[key] == keys["_k"], "left_anti")
     return kept.select(*[col(c) for c in columns]).unionByName(winners.select(*[col(c) for c in columns]))
 
 
-def bag_difference(old: DataFrame, new: DataFrame, columns: list[str] | None = None,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bag_difference(old: DataFrame, new: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows a replacement adds or removes, as bags: ``(side, n, *columns)``.
 
     Each distinct row occurring ``a`` times in ``old`` and ``b`` in ``new``
     gives ``('added', b - a)`` or ``('removed', a - b)``, or nothing if equal.
-    Fingerprints find the rows whose counts differ first; only those are
-    regrouped by value when their set is small enough to broadcast, otherwise
-    both sides are grouped by value directly.
+    Equal rows are combined inside each task before the shuffle.
     """
     columns = columns or old.columns
-    signed_old = with_fingerprint(old.select(*[col(c) for c in columns]), columns).withColumn("_s", F.lit(-1))
-    signed_new = with_fingerprint(new.select(*[col(c) for c in columns]), columns).withColumn("_s", F.lit(1))
-    both = signed_old.unionByName(signed_new)
-    changed = both.groupBy("_h1", "_h2").agg(F.sum("_s").alias("_net")).where(F.col("_net") != 0).select("_h1", "_h2")
-    changed, small = broadcast_if_small(changed, broadcast_rows)
-    source = both.join(changed, ["_h1", "_h2"], "left_semi") if small else both
-    net = source.groupBy(*[col(c) for c in columns]).agg(F.sum("_s").alias("_net")).where(F.col("_net") != 0)
+    both = (old.select(*[col(c) for c in columns], F.lit(-1).alias("_s"))
+            .unionByName(new.select(*[col(c) for c in columns], F.lit(1).alias("_s"))))
+    net = both.groupBy(*[col(c) for c in columns]).agg(F.sum("_s").alias("_net")).where(F.col("_net") != 0)
     return net.select(
         F.when(F.col("_net") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("side"),
         F.abs(F.col("_net")).cast("bigint").alias("n"),

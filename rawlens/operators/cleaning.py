@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from rawlens.functions.columns import col, count_rows
 from rawlens.functions.text import added_date, duration_unit, duration_value, is_misplaced_duration, split_list
-from rawlens.operators.common import broadcast_if_small
 
-LOOKUP_BROADCAST_ROWS = 100_000
-REPEATED_KEY_BROADCAST_ROWS = 1_000_000
 
 
 def misplaced_durations(df: DataFrame, rating: str = "rating", keep: list[str] | None = None) -> DataFrame:
@@ -42,7 +39,6 @@ def standardize_ratings(df: DataFrame, codes: DataFrame, rating: str = "rating",
         .agg(F.min(F.struct("standard_rating", "board", "min_age", "audience")).alias("_m"))
         .select("_rating_key", "_m.*")
     )
-    lookup, _ = broadcast_if_small(lookup, LOOKUP_BROADCAST_ROWS)
     keyed = df.withColumn("_rating_key", F.lower(F.trim(col(rating))))
     joined = keyed.join(lookup, "_rating_key", "left")
     return joined.select(*[col(c) for c in keep], "standard_rating", "board",
@@ -139,19 +135,11 @@ def silver_titles(df: DataFrame, codes: DataFrame) -> DataFrame:
     )
     fields = [c for c in base.columns if c != "show_id"]
     filled = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in fields)
-    repeated = base.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("show_id")
-    repeated, small = broadcast_if_small(repeated, REPEATED_KEY_BROADCAST_ROWS)
-    if small:
-        single = base.join(repeated, "show_id", "left_anti")
-        several = base.join(repeated, "show_id", "left_semi")
-    else:
-        single = base.limit(0)
-        several = base
-    best = several.withColumn("_filled", filled).groupBy("show_id").agg(
+    best = base.withColumn("_filled", filled).groupBy("show_id").agg(
         F.max(F.struct(F.col("_filled"), F.coalesce("added_date", F.lit("0001-01-01").cast("date")),
                        *[F.col(c) for c in fields])).alias("_best")
     )
-    picked = single.unionByName(best.select("show_id", *[F.col(f"_best.{c}").alias(c) for c in fields]))
+    picked = best.select("show_id", *[F.col(f"_best.{c}").alias(c) for c in fields])
     standard = standardize_ratings(picked, codes, "rating", keep=picked.columns)
     return standard.select(
         "show_id", "type", "title", "directors", "cast_members", "countries", "added_date", "release_year",

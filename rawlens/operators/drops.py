@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawlens.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from rawlens.operators.dominance import DEFAULT_WINDOW_ROWS, dominated_counts
 from rawlens.schema import BRONZE_COLUMNS
 from rawlens.sources.csv_text import rows_where
@@ -75,29 +74,19 @@ def late_files(files: DataFrame, window_rows: int = DEFAULT_WINDOW_ROWS) -> Data
                        F.col("n").alias("overtaken_by"))
 
 
-def change_summary(records: DataFrame, bronze: DataFrame, key: str = "show_id",
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def change_summary(files: DataFrame, records: DataFrame, bronze: DataFrame, key: str = "show_id") -> DataFrame:
     """Per file: records updating stored keys, records adding new keys, records without a key.
 
-    Only stored keys that some delivered record carries matter: the delivered
-    keys filter the stored ones (broadcast when provably small, so the stored
-    table is not shuffled), and the survivors are reduced to distinct values.
+    Every row of ``files`` gives one line, also a file without records.
     """
-    delivered, _ = broadcast_if_small(
-        records.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct(), broadcast_rows
-    )
-    stored = (
-        bronze.select(F.col(key).alias("_k"))
-        .join(delivered, "_k", "left_semi")
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
+    stored = bronze.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
     flagged = records.select("file_id", F.col(key).alias("_k")).join(stored, "_k", "left")
-    return flagged.groupBy("file_id").agg(
+    counts = flagged.groupBy("file_id").agg(
         F.count_if(F.col("_k").isNotNull() & F.col("_known").isNotNull()).alias("updates"),
         F.count_if(F.col("_k").isNotNull() & F.col("_known").isNull()).alias("additions"),
         F.count_if(F.col("_k").isNull()).alias("keyless"),
     )
+    return files.select("file_id").join(counts, "file_id", "left").fillna(0, ["updates", "additions", "keyless"])
 
 
 def null_marker_usage(records: DataFrame, columns: list[str], tokens: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from rawlens.functions.columns import col, count_rows
 from rawlens.functions.rows import with_fingerprint
 from rawlens.functions.text import ends_with_space, is_padded, starts_with_space, text_shape
-from rawlens.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, exact_percent, rows_of_structs
+from rawlens.operators.common import exact_percent, rows_of_structs
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -38,20 +38,12 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "n") -> Dat
     return df.groupBy(*[col(k) for k in keys]).agg(count_rows(count_name)).where(F.col(count_name) > 1)
 
 
-def duplicate_rows(df: DataFrame, count_name: str = "n", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def duplicate_rows(df: DataFrame, count_name: str = "n") -> DataFrame:
     """Distinct whole rows occurring more than once, with their number of copies.
 
-    First a 128-bit fingerprint per row finds candidate groups, moving 16 bytes
-    per row through the shuffle; then only rows whose fingerprint repeats are
-    grouped by value, so the answer stays exact. When the candidate set is too
-    large to broadcast, the rows are grouped by value directly.
+    Copies are combined inside each task before the shuffle.
     """
-    columns = df.columns
-    fp = with_fingerprint(df, columns)
-    candidates = fp.groupBy("_h1", "_h2").agg(count_rows("_n")).where(F.col("_n") > 1).select("_h1", "_h2")
-    candidates, small = broadcast_if_small(candidates, broadcast_rows)
-    source = fp.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2") if small else df
-    return source.groupBy(*[col(c) for c in columns]).agg(count_rows(count_name)).where(F.col(count_name) > 1)
+    return df.groupBy(*[col(c) for c in df.columns]).agg(count_rows(count_name)).where(F.col(count_name) > 1)
 
 
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -230,18 +222,16 @@ def malformed_keys(df: DataFrame, key: str, pattern: str, keep: list[str]) -> Da
     return df.where(col(key).isNotNull() & ~col(key).rlike(pattern)).select(*[col(c) for c in keep])
 
 
-def duplicate_key_rows(df: DataFrame, keys: list[str], count_name: str = "n",
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, keys: list[str], count_name: str = "n") -> DataFrame:
     """Every row whose key repeats, with the size of its key group.
 
     The repeated keys are found by a partially aggregated count and joined
-    back null-safely (a NULL key is one group); the key set is broadcast only
-    when it is provably small, otherwise adaptive execution splits a hot key.
+    back null-safely (a NULL key is one group). Adaptive execution broadcasts the
+    key set if it turns out small and splits a hot key otherwise.
     """
     dup = duplicate_keys(df, keys, "_group_n").select(
         *[col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_group_n"
     )
-    dup, _ = broadcast_if_small(dup, broadcast_rows)
     cond = F.lit(True)
     for i, k in enumerate(keys):
         cond = cond & col(k).eqNullSafe(F.col(f"_k{i}"))

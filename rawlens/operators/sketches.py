@@ -27,10 +27,11 @@ DEFAULT_LG_K = 14
 def distinct_estimates(df: DataFrame, columns: list[str] | None = None, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """``(column_name, distinct_estimate)`` for each column from HLL sketches.
 
-    NULL is not counted; a column without values gives 0.
+    NULL is not counted; a column without values gives 0. Sketches skip the empty
+    string, so every value gets a letter in front.
     """
     columns = columns or df.columns
-    aggs = [F.hll_sketch_agg(col(c).cast("string"), lg_k).alias(f"s{i}") for i, c in enumerate(columns)]
+    aggs = [F.hll_sketch_agg(F.concat(F.lit("v"), col(c).cast("string")), lg_k).alias(f"s{i}") for i, c in enumerate(columns)]
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),

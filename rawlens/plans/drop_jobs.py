@@ -109,8 +109,8 @@ def bronze_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bronze_load_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole rows a full refresh from the files would add to or remove from bronze."""
-    staged = ingest.stage_drops(spark, drops(spark, base_dir))
-    return changes.bag_difference(bronze(spark, base_dir), ingest.typed_rows(staged), BRONZE_COLUMNS)
+    delivered = _with_year(_normalized(spark, base_dir))
+    return changes.bag_difference(bronze(spark, base_dir), delivered, BRONZE_COLUMNS)
 
 
 def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,11 +121,12 @@ def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: records updating stored titles, adding new ones, or without a key.
 
-    The parsed records are checkpointed, since the summary reads them twice.
+    Files are parsed once: what is parsed is checkpointed, as files and records are read apart.
     """
     shared_dir(spark)
-    records = _normalized(spark, base_dir).select("file_id", "show_id").checkpoint()
-    return drop_ops.change_summary(records, bronze(spark, base_dir))
+    parsed = csv_text.parse_files(drops(spark, base_dir), keep=["file_id"]).checkpoint()
+    records = csv_text.normalize_nulls(csv_text.file_records(parsed, ["show_id"], ["file_id"]), ["show_id"])
+    return drop_ops.change_summary(parsed.where("NOT malformed"), records, bronze(spark, base_dir))
 
 
 def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:

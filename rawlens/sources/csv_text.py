@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from rawlens.schema import BRONZE_COLUMNS
 
-# A record: quoted runs (which may span lines), or text without quotes or line
-# breaks, or a lone carriage return; possessive quantifiers keep matching linear.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))++'
-# One field, matched after a comma is put in front of the record. Text after a
-# closing quote (as in '"a"b') stays part of the field.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A quote opens a quoted run only at the start of a field; elsewhere it is text, as in
+# '6" pipe'. Text after a closing quote (as in '"a"b') stays part of the field. A lone
+# carriage return is text too. Possessive quantifiers keep matching linear.
+REST_PATTERN = r'(?:[^,\r\n]++|\r(?!\n))*+'
+ONE_FIELD = r'(?:"(?:[^"]++|"")*+"' + REST_PATTERN + r'|(?!")' + REST_PATTERN + r')'
+RECORD_PATTERN = r'(?=[^\r\n]|\r(?!\n))' + ONE_FIELD + r'(?:,' + ONE_FIELD + r')*+'
+# One field, matched after a comma is put in front of the record.
+FIELD_PATTERN = ',(' + ONE_FIELD + ')'
 QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 # The missing-value markers a raw CSV load turns into NULL: the empty string
@@ -89,7 +91,7 @@ def parse_files(files: DataFrame, content: str = "content", keep: list[str] | No
     """
     keep = [c for c in (keep or FILE_COLUMNS) if c in files.columns]
     parsed = files.select(*keep, record_fields(F.col(content)).alias("_all"))
-    header = F.coalesce(F.col("_all")[0], F.array().cast("array<string>"))
+    header = F.coalesce(F.get("_all", F.lit(0)), F.array().cast("array<string>"))
     records = F.when(F.size("_all") > 1, F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(1)))).otherwise(
         F.array().cast("array<array<string>>")
     )
