@@ -52,9 +52,9 @@ def test_profile_report_reads_the_table_three_times(spark, sf0001):
     assert plan.count("Relation [") == 3
 
 
-def test_duplicate_rows_shuffle_fingerprints_then_candidates(spark, sf0001):
+def test_duplicate_rows_combine_copies_before_one_shuffle(spark, sf0001):
     plan = _plan(bronze_jobs.duplicate_rows(spark, sf0001))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert plan.count("Exchange") == 1 and "partial_count" in plan and "Join" not in plan
 
 
 def test_country_counts_combine_before_shuffle(spark, sf0001):
