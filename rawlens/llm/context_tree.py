@@ -61,10 +61,14 @@ def _pieces(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each byte follows each context, for contexts of every length; the length stands above the longest code."""
     for batch in batches:
-        for _, code, _ in _pieces(batch["text"]):
-            places, codes = pd.factorize(code)
-            yield pd.DataFrame({"code": codes, "n": np.bincount(places)})
+        for _, codes, _ in _pieces(batch["text"]):
+            n = None
+            for depth in range(DEPTH, -1, -1):
+                places, codes = pd.factorize(codes & ((1 << 8 * (depth + 1)) - 1))
+                n = np.bincount(places, n)
+                yield pd.DataFrame({"code": codes | (depth << 8 * (DEPTH + 1)), "n": n.astype(np.int64)})
 
 
 def _log_gamma(x: Column) -> Column:
@@ -95,19 +99,19 @@ def fit_context_tree(texts: DataFrame) -> DataFrame:
     there are no rows.
     """
     shared_dir(texts.sparkSession)
-    codes = texts.select("text").mapInPandas(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).checkpoint()
-    total = codes.agg(F.sum("n")).first()[0] or 0
-    byte = F.col("byte")
+    total = texts.agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1)).first()[0] or 0
+    codes = texts.select("text").mapInPandas(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    place = F.shiftright("code", 8)
+    frequent = codes.groupBy(place.alias("place")).agg(F.sum("n").alias("all")).where(F.col("all") >= total * LEAST_SHARE).select("place")
+    byte = F.col("code").bitwiseAND(F.lit(255))
     bits = F.explode(F.array(*[F.struct(
         (F.shiftright(byte, 8 - i) + (1 << i)).alias("node"), F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)]))
+    kept = (codes.withColumn("place", place).join(F.broadcast(frequent), "place").select("place", "n", bits.alias("b"))
+            .groupBy("place", "b.node").agg(F.sum(F.col("n") * (1 - F.col("b.bit"))).alias("n0"), F.sum(F.col("n") * F.col("b.bit")).alias("n1"))
+            .select(F.shiftright("place", 8 * DEPTH).alias("depth"), _shorter(F.col("place"), DEPTH).alias("context"), "node", "n0", "n1").checkpoint())
     levels, below = [], None
     for depth in range(DEPTH, -1, -1):
-        seen = (codes.groupBy(_shorter(F.shiftright("code", 8), depth).alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("byte"))
-                .agg(F.sum("n").alias("n")))
-        frequent = seen.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * LEAST_SHARE).select("context")
-        level = (seen.join(frequent, "context").select("context", "n", bits.alias("b")).groupBy("context", "b.node")
-                 .agg(F.sum(F.col("n") * (1 - F.col("b.bit"))).alias("n0"), F.sum(F.col("n") * F.col("b.bit")).alias("n1"))
-                 .withColumn("own", _estimated(F.col("n0"), F.col("n1"))))
+        level = kept.where(F.col("depth") == depth).drop("depth").withColumn("own", _estimated(F.col("n0"), F.col("n1")))
         if below is None:
             level = level.withColumn("weighted", F.col("own")).withColumn("stop", F.lit(1.0))
         else:

@@ -70,13 +70,18 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every text under a context tree and under word frequencies.
 
     Both learn from four fifths of the documents, chosen by a checksum of the id.
+    Documents without an id are among these. Each row is scored for itself, also
+    where ids repeat.
     """
-    docs = read_named(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 1
-    training = docs.where(~held_out)
-    scored = context_tree.score_texts(docs, context_tree.fit_context_tree(training), "id")
-    return (scored.join(frequency_scores(docs, training), "id")
-            .select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+    docs = read_named(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    training = docs.where(~held_out).select("text")
+    # Id and text name a row; an id alone may repeat or be missing.
+    named = docs.select(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("/"), F.xxhash64("text")).alias("id"), "text")
+    scored = context_tree.score_texts(named, context_tree.fit_context_tree(training), "id")
+    doc_id = F.nullif(F.split_part("id", F.lit("/"), F.lit(1)), F.lit("")).cast(docs.schema["doc_id"].dataType)
+    return (scored.join(frequency_scores(named, training), "id").withColumn("doc_id", doc_id)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                     "score", "n_bytes", "bits_per_byte"))
 
 

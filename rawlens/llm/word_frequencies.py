@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import re
+from collections import Counter
+from collections.abc import Iterator
+from math import log10
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
 
-from rawlens.llm.text import words
-from rawlens.llm.url_filter import LOWER, UPPER
 from rawlens.session import shared_dir
 
 #: Words with at least this share of all tokens are sent to every task. There are at most 2**17 of them.
 FREQUENT = 2.0 ** -17
 #: Closes every text and counts as a token. White space, so no word equals it.
-END = "\n"
+END = b"\n"
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+#: Bytes of a text that are split into words at once.
+RUN = 1 << 20
+#: Rows or distinct words that a task gathers before it passes them on.
+GATHERED = 200_000
+
+
+def _token_counts(text: str | None, counts: Counter) -> None:
+    """Add the tokens of a text to ``counts``. Only A to Z are lower-cased."""
+    data, start = (text or "").encode().lower(), 0
+    while start < len(data):
+        space = SPACE.search(data, start + RUN)
+        end = space.start() if space else len(data)
+        counts.update(data[start:end].split())
+        start = end
+    counts[END] += 1
 
 
-def _tokens(text: Column) -> Column:
-    return F.explode(F.array_append(words(F.translate(text, UPPER, LOWER)), F.lit(END)))
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            _token_counts(text, counts)
+            if len(counts) >= GATHERED:
+                yield pd.DataFrame({"token": list(counts), "c": list(counts.values())})
+                counts.clear()
+    yield pd.DataFrame({"token": list(counts), "c": list(counts.values())})
 
 
 def frequency_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -24,18 +51,41 @@ def frequency_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     A token seen c times among the N training tokens (V distinct) scores
     log10((c + 0.5) / (N + 0.5 (V + 1))). Frequent words get their score where the
     text is read; only the others are joined with their counts. Rows that share an
-    id are one text.
+    id should be copies of one text, and give one row.
     """
     shared_dir(docs.sparkSession)
-    counts = training.select(_tokens(F.col("text")).alias("token")).groupBy("token").agg(F.count("*").alias("c")).checkpoint()
+    counts = training.select("text").mapInPandas(_count, "token binary, c long").groupBy("token").agg(F.sum("c").alias("c")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    score = lambda c: F.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
-    frequent = counts.where(F.col("c") >= total * FREQUENT).select("token", score(F.col("c")).alias("known"))
-    rare = counts.where(F.col("c") < total * FREQUENT).withColumnRenamed("token", "rare")
-    by_word = (docs.select("id", _tokens(F.col("text")).alias("token")).join(F.broadcast(frequent), "token", "left")
-               .groupBy("id", F.when(F.col("known").isNull(), F.col("token")).alias("rare"))
-               .agg(F.count("*").alias("n"), F.sum("known").alias("known")))
-    return (by_word.join(rare, "rare", "left").groupBy("id").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known").isNotNull() | F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+    norm = total + 0.5 * (distinct + 1)
+    often = counts.where(F.col("c") >= total * FREQUENT).toPandas()
+    frequent = docs.sparkSession.sparkContext.broadcast({bytes(t): log10((c + 0.5) / norm) for t, c in zip(often["token"], often["c"])})
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row for each text with the score of its frequent words, and one for each other word in it."""
+        known, rows = frequent.value, []
+        for batch in batches:
+            for name, text in zip(batch["id"], batch["text"]):
+                tokens, n, score = Counter(), 0, 0.0
+                _token_counts(text, tokens)
+                for token, times in tokens.items():
+                    if token in known:
+                        n, score = n + times, score + times * known[token]
+                    else:
+                        rows.append((name, token, times, None))
+                # No word begins with white space, so this joins with nothing, and each text goes its own way.
+                rows.append((name, f" {name}".encode(), n, score))
+                if len(rows) >= GATHERED:
+                    yield pd.DataFrame(rows, columns=["id", "token", "n", "known"])
+                    rows = []
+        yield pd.DataFrame(rows, columns=["id", "token", "n", "known"])
+
+    found = docs.select("id", "text").mapInPandas(look_up, f"id {docs.schema['id'].dataType.simpleString()}, token binary, n long, known double")
+    rare = counts.where(F.col("c") < total * FREQUENT)
+    score = F.log10((F.coalesce("c", F.lit(0)) + 0.5) / norm)
+    whole = F.col("known").isNotNull()
+    copies = F.count("known")
+    return found.join(rare, "token", "left").groupBy("id").agg(
+        (F.sum("n") / copies).cast("long").alias("n_tokens"),
+        (F.sum(F.when(whole | F.col("c").isNotNull(), F.col("n")).otherwise(0)) / copies).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("known", F.col("n") * score(F.coalesce("c", F.lit(0))))).alias("base_score")))
+        (F.sum(F.coalesce("known", F.col("n") * score)) / copies).alias("base_score"))
