@@ -27,7 +27,7 @@ DEPTH = 5
 LEAST_SHARE = 2.0 ** -18
 END = b"\xff"  # never part of UTF-8
 #: Bytes of text that a task handles at once.
-PIECE = 1 << 22
+PIECE = 3 << 20
 #: Bytes with context that a task remembers; it starts over beyond that.
 REMEMBERED = 2_000_000
 
@@ -149,17 +149,18 @@ def _keys(context, node):
 def _log_probability(codes: np.ndarray, tree: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Base-10 logarithm of each byte's probability in its context."""
     byte, context = codes & 255, codes >> 8
-    out = np.zeros(len(codes))
+    out, reach = np.zeros(len(codes)), np.full(len(codes), DEPTH)
     for i in range(8):
         node, bit = (byte >> (8 - i)) + (1 << i), (byte >> (7 - i)) & 1
-        one, open_ = np.full(len(codes), 0.5), np.arange(len(codes))
+        one = np.full(len(codes), 0.5)
         for depth in range(DEPTH, -1, -1):
             keys, p = tree[depth]
-            wanted = _keys(context[open_] & ((1 << 8 * depth) - 1), node[open_])
+            here = np.flatnonzero(reach == depth)
+            wanted = _keys(context[here] & ((1 << 8 * depth) - 1), node[here])
             at = np.searchsorted(keys, wanted)
             found = keys[at] == wanted
-            one[open_[found]] = p[at[found]]
-            open_ = open_[~found]
+            one[here[found]] = p[at[found]]
+            reach[here[~found]] -= 1  # a node not seen in a context has no nodes below it there
         out += np.log10(np.where(bit, one, 1 - one))
     return out
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from rawlens.session import shared_dir
 
-#: Words with at least this share of all tokens are sent to every task. There are at most 2**17 of them.
-FREQUENT = 2.0 ** -17
+#: Words with at least this share of all tokens are sent to every task. There are at most 2**20 of them.
+FREQUENT = 2.0 ** -20
 #: Closes every text and counts as a token. White space, so no word equals it.
 END = b"\n"
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -62,7 +62,8 @@ def frequency_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each text with the score of its frequent words, and one for each other word in it."""
-        known, rows = frequent.value, []
+        known = frequent.value
+        rows = {"id": [], "token": [], "n": [], "known": []}
         for batch in batches:
             for name, text in zip(batch["id"], batch["text"]):
                 tokens, n, score = Counter(), 0, 0.0
@@ -71,13 +72,17 @@ def frequency_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                     if token in known:
                         n, score = n + times, score + times * known[token]
                     else:
-                        rows.append((name, token, times, None))
+                        rows["token"].append(token)
+                        rows["n"].append(times)
                 # No word begins with white space, so this joins with nothing, and each text goes its own way.
-                rows.append((name, f" {name}".encode(), n, score))
-                if len(rows) >= GATHERED:
-                    yield pd.DataFrame(rows, columns=["id", "token", "n", "known"])
-                    rows = []
-        yield pd.DataFrame(rows, columns=["id", "token", "n", "known"])
+                rows["token"].append(f" {name}".encode())
+                rows["n"].append(n)
+                rows["id"] += [name] * (len(rows["n"]) - len(rows["id"]))
+                rows["known"] += [None] * (len(rows["n"]) - len(rows["known"]) - 1) + [score]
+                if len(rows["n"]) >= GATHERED:
+                    yield pd.DataFrame(rows, dtype=object)
+                    rows = {column: [] for column in rows}
+        yield pd.DataFrame(rows, dtype=object)
 
     found = docs.select("id", "text").mapInPandas(look_up, f"id {docs.schema['id'].dataType.simpleString()}, token binary, n long, known double")
     rare = counts.where(F.col("c") < total * FREQUENT)
