@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 from math import log10
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
@@ -66,19 +68,16 @@ def frequency_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         rows = {"id": [], "token": [], "n": [], "known": []}
         for batch in batches:
             for name, text in zip(batch["id"], batch["text"]):
-                tokens, n, score = Counter(), 0, 0.0
+                tokens = Counter()
                 _token_counts(text, tokens)
-                for token, times in tokens.items():
-                    if token in known:
-                        n, score = n + times, score + times * known[token]
-                    else:
-                        rows["token"].append(token)
-                        rows["n"].append(times)
-                # No word begins with white space, so this joins with nothing, and each text goes its own way.
-                rows["token"].append(f" {name}".encode())
-                rows["n"].append(n)
+                times = np.fromiter(tokens.values(), np.int64, len(tokens))
+                scores = np.fromiter(map(known.get, tokens, repeat(np.nan)), float, len(tokens))
+                other = np.isnan(scores)
+                # No word begins with white space, so the last row joins with nothing, and each text goes its own way.
+                rows["token"] += [*compress(tokens, other), f" {name}".encode()]
+                rows["n"] += [*times[other].tolist(), int(times[~other].sum())]
                 rows["id"] += [name] * (len(rows["n"]) - len(rows["id"]))
-                rows["known"] += [None] * (len(rows["n"]) - len(rows["known"]) - 1) + [score]
+                rows["known"] += [None] * (len(rows["n"]) - len(rows["known"]) - 1) + [float((scores * times)[~other].sum())]
                 if len(rows["n"]) >= GATHERED:
                     yield pd.DataFrame(rows, dtype=object)
                     rows = {column: [] for column in rows}
