@@ -16,6 +16,8 @@ shared folder every round to keep the plan short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +139,7 @@ def match_key_edges(df: DataFrame, key: str = "show_id") -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node reachable through shared match keys.
 
     Labels move node -> key -> node each round, keeping the minimum, and then
@@ -151,7 +153,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges.write.parquet(f"{work}/edges")
     edges = spark.read.parquet(f"{work}/edges")
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for rnd in range(max_rounds):
+    for rnd in count():
         key_labels = edges.join(labels, "node").groupBy("mk").agg(F.min("label").alias("label"))
         offered = edges.join(key_labels, "mk").select("node", "label")
         propagated = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
@@ -172,12 +174,14 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new_labels
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def title_clusters(df: DataFrame, key: str = "show_id") -> DataFrame:
     """``(<key>, cluster_id, cluster_size)`` for keys in clusters of two or more."""
-    labels = connected_labels(match_key_edges(df, key))
+    edges = match_key_edges(df, key)
+    # Most titles share their match key with no other; only the rest takes part in the rounds.
+    shared = edges.groupBy("mk").agg(count_rows("held")).where(F.col("held") > 1)
+    labels = connected_labels(edges.join(shared, "mk", "left_semi"))
     sizes = labels.groupBy("label").agg(count_rows("cluster_size")).where(F.col("cluster_size") >= 2)
     return labels.join(sizes, "label").select(
         F.col("node").alias(key), F.col("label").alias("cluster_id"), "cluster_size"

@@ -3,7 +3,8 @@
 ``spark.read.csv`` is configured so that doubled quotes and quoted line breaks
 survive (``multiLine`` with ``escape='"'``), padding is kept, and a record with
 too many or too few fields stops the read (``FAILFAST``) instead of being cut
-or padded silently. Every column is read as text; markers become NULL and
+or padded silently. Files whose headers differ in names or order stop it too, as
+Spark would match their columns by position. Every column is read as text; markers become NULL and
 types are inferred afterwards with :mod:`rawlens.sources.csv_text`.
 """
 
@@ -23,6 +24,7 @@ def read_csv(spark: SparkSession, path: str | list[str], multiline: bool = True,
         .option("quote", '"')
         .option("mode", mode)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

@@ -25,16 +25,26 @@ def replace_table(df: DataFrame, name: str, root: str, file_format: str = "parqu
     """Store ``df`` as table ``name``, replacing its rows and schema; return the data folder.
 
     ``root`` is the table's folder; each replace writes ``<root>/v-<id>``.
-    No index or load column is added. The table is external: dropping its
-    old entry deletes no data. A managed table of that name is refused.
+    No index or load column is added. The old table is renamed until the new one
+    stands, and gets its name back if that fails. Then an external table's old entry
+    goes, which deletes no data. A managed table's data would go with its entry, so
+    it stays, as ``<name>_replaced_<id>``.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table; dropping it would delete its data, so it is not replaced")
-    folder = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    version = uuid.uuid4().hex
+    folder, aside = f"{root.rstrip('/')}/v-{version}", f"{name}_replaced_{version}"
     df.write.format(file_format).mode("errorifexists").save(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")
-    spark.catalog.createTable(name, path=folder, source=file_format)
+    old = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if old:
+        spark.sql(f"ALTER TABLE {_qualified(name)} RENAME TO {_qualified(aside)}")
+    try:
+        spark.catalog.createTable(name, path=folder, source=file_format)
+    except Exception:
+        if old:
+            spark.sql(f"ALTER TABLE {_qualified(aside)} RENAME TO {_qualified(name)}")
+        raise
+    if old == "EXTERNAL":
+        spark.sql(f"DROP TABLE {_qualified(aside)}")
     return folder
 
 

@@ -97,8 +97,32 @@ def test_ingest_csv_files_replaces_and_fails_before_touching(spark, sf0001):
     assert read_table(spark, "csv_probe").count() == bronze(spark, sf0001).count()
 
 
-def test_managed_table_is_not_dropped(spark):
+def test_managed_table_is_replaced_and_its_data_kept(spark):
     spark.range(2).write.mode("overwrite").saveAsTable("managed_probe")
-    with pytest.raises(ValueError):
-        replace_table(spark.range(1), "managed_probe", os.path.join(_scratch(spark), "m"))
-    assert spark.table("managed_probe").count() == 2
+    replace_table(spark.table("managed_probe").selectExpr("id + 5 AS other"), "managed_probe", os.path.join(_scratch(spark), "m"))
+    assert sorted(r.other for r in read_table(spark, "managed_probe").collect()) == [5, 6]
+    aside = [t.name for t in spark.catalog.listTables() if t.name.startswith("managed_probe_replaced_")]
+    assert [spark.table(name).count() for name in aside] == [2]
+
+
+def test_failed_creation_leaves_the_old_table(spark, monkeypatch):
+    root = os.path.join(_scratch(spark), "f")
+    replace_table(spark.range(4), "failing_probe", root)
+
+    def fail(*args, **kwargs):
+        raise OSError("the catalog is away")
+
+    monkeypatch.setattr(type(spark.catalog), "createTable", fail)
+    with pytest.raises(OSError):
+        replace_table(spark.range(1), "failing_probe", root)
+    assert read_table(spark, "failing_probe").count() == 4
+
+
+def test_files_with_another_header_order_are_refused(spark):
+    folder = os.path.join(_scratch(spark), "orders")
+    os.makedirs(folder)
+    for name, text in (("1.csv", "a,b\n1,x\n"), ("2.csv", "b,a\ny,2\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, folder).collect()
