@@ -6,11 +6,13 @@ before it, up to ``DEPTH`` of them. Each context holds a Krichevsky-Trofimov
 estimate. Context-tree weighting mixes the estimates of all depths by how well
 each would have coded the training text.
 
-Counting runs over all training text. A context is kept if it makes up at least
-``LEAST_SHARE`` of the training bytes; as the shares of one depth add up to one, the
-tree is bounded whatever the corpus, and can be sent to every task. The rarer
-contexts below a kept one count together as one more branch of it, and are scored
-by the longest context that is kept.
+Counting runs over all training text. A context is kept if it occurs at least
+``LEAST_COUNT`` times, so the tree grows with the corpus and stays a partitioned table.
+The rarer contexts below a kept one count together as one more branch of it, and are
+scored by the longest context that is kept.
+
+To score texts, their distinct codes of byte and context meet the part of the tree
+that they need, and the scores of codes return to groups of texts.
 """
 
 from __future__ import annotations
@@ -21,15 +23,26 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from rawlens.session import shared_dir
+from rawlens.session import fresh_dir
 
 DEPTH = 5
-LEAST_SHARE = 2.0 ** -18
+LEAST_COUNT = 2
 END = b"\xff"  # never part of UTF-8
 #: Bytes of text that a task handles at once.
 PIECE = 3 << 20
-#: Bytes with context that a task remembers; it starts over beyond that.
-REMEMBERED = 2_000_000
+#: Bytes of text whose codes are gathered together before they meet the tree.
+GROUP = 8 << 20
+#: Contexts up to this length go to every task; there are at most 257 of them. Longer ones are dealt by their last ``DEALT`` bytes.
+SHARED, DEALT = 1, 2
+#: Rows of the tree that a task looks codes up in, on average.
+PART = 1 << 20
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store rows below the shared folder; Parquet takes a fraction of a checkpoint's space."""
+    path = fresh_dir(rows.sparkSession, "contexts")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _pieces(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -98,17 +111,17 @@ def fit_context_tree(texts: DataFrame) -> DataFrame:
     probability of a 1 there. NULL texts count as empty ones. Without any texts
     there are no rows.
     """
-    shared_dir(texts.sparkSession)
-    total = texts.agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1)).first()[0] or 0
     codes = texts.select("text").mapInPandas(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    place = F.shiftright("code", 8)
-    frequent = codes.groupBy(place.alias("place")).agg(F.sum("n").alias("all")).where(F.col("all") >= total * LEAST_SHARE).select("place")
-    byte = F.col("code").bitwiseAND(F.lit(255))
+    # At most 256 bytes and the end mark follow a context, so its list is short.
+    followed = (codes.groupBy(F.shiftright("code", 8).alias("place"))
+                .agg(F.collect_list(F.struct(F.col("code").bitwiseAND(F.lit(255)).alias("byte"), "n")).alias("next"), F.sum("n").alias("all"))
+                .where(F.col("all") >= LEAST_COUNT).select("place", F.explode("next").alias("next")).select("place", "next.*"))
+    byte = F.col("byte")
     bits = F.explode(F.array(*[F.struct(
         (F.shiftright(byte, 8 - i) + (1 << i)).alias("node"), F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)]))
-    kept = (codes.withColumn("place", place).join(F.broadcast(frequent), "place").select("place", "n", bits.alias("b"))
+    kept = _stored(followed.select("place", "n", bits.alias("b"))
             .groupBy("place", "b.node").agg(F.sum(F.col("n") * (1 - F.col("b.bit"))).alias("n0"), F.sum(F.col("n") * F.col("b.bit")).alias("n1"))
-            .select(F.shiftright("place", 8 * DEPTH).alias("depth"), _shorter(F.col("place"), DEPTH).alias("context"), "node", "n0", "n1").checkpoint())
+            .select(F.shiftright("place", 8 * DEPTH).alias("depth"), _shorter(F.col("place"), DEPTH).alias("context"), "node", "n0", "n1"))
     levels, below = [], None
     for depth in range(DEPTH, -1, -1):
         level = kept.where(F.col("depth") == depth).drop("depth").withColumn("own", _estimated(F.col("n0"), F.col("n1")))
@@ -123,7 +136,7 @@ def fit_context_tree(texts: DataFrame) -> DataFrame:
             most = F.greatest("own", "split")
             mean = most + F.log(F.exp(F.col("own") - most) + F.exp(F.col("split") - most)) - float(np.log(2))
             level = level.withColumn("weighted", mean).withColumn("stop", 1 / (1 + F.exp(F.least(F.col("split") - F.col("own"), F.lit(700.0)))))
-        below = level.select("context", "node", "n0", "n1", "weighted", "stop").checkpoint()
+        below = _stored(level.select("context", "node", "n0", "n1", "weighted", "stop"))
         levels.insert(0, below)
     out, above = None, None
     for depth, level in enumerate(levels):
@@ -132,9 +145,9 @@ def fit_context_tree(texts: DataFrame) -> DataFrame:
         else:
             level = level.withColumn("parent", _shorter(F.col("context"), depth - 1)).join(above, ["parent", "node"])
         own = (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
-        level = level.select("context", "node", (F.col("mixed") + F.col("left") * own).alias("p"),
+        level = _stored(level.select("context", "node", (F.col("mixed") + F.col("left") * own).alias("p"),
                              (F.col("mixed") + F.col("left") * F.col("stop") * own).alias("mixed"),
-                             (F.col("left") * (1 - F.col("stop"))).alias("left")).checkpoint()
+                             (F.col("left") * (1 - F.col("stop"))).alias("left")))
         rows = level.select(F.lit(depth).alias("depth"), _keys(F.col("context"), F.col("node")).alias("key"), "p")
         out = rows if out is None else out.unionByName(rows)
         above = level.select(F.col("context").alias("parent"), "node", "mixed", "left")
@@ -165,20 +178,36 @@ def _log_probability(codes: np.ndarray, tree: list[tuple[np.ndarray, np.ndarray]
     return out
 
 
-class _Scorer:
-    """Looks bytes up in the tree and remembers what it has seen in its task."""
+def _levels(table: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and probabilities of each depth."""
+    end = np.iinfo(np.int64).max  # closes each level, so that a search always ends at a key
+    table = table.sort_values("key")
+    return [(np.append(rows["key"], end), np.append(rows["p"], 0.5)) for rows in (table[table["depth"] == d] for d in range(DEPTH + 1))]
+
+
+def _gather(rows: pd.DataFrame) -> pd.DataFrame:
+    """The distinct codes of a group of texts."""
+    codes = np.unique(np.concatenate([pd.unique(code) for _, code, _ in _pieces(rows["text"])]))
+    return pd.DataFrame({"part": rows["part"].iloc[0], "code": codes})
 
-    def __init__(self, tree: list[tuple[np.ndarray, np.ndarray]]):
-        self.tree, self.codes, self.scores = tree, np.array([np.iinfo(np.int64).max]), np.zeros(1)
 
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        fresh = np.sort(codes[self.codes[np.searchsorted(self.codes, codes)] != codes])
-        if len(self.codes) > REMEMBERED:
-            fresh, self.codes, self.scores = np.sort(codes), self.codes[-1:], self.scores[-1:]
-        at = np.searchsorted(self.codes, fresh)
-        self.scores = np.insert(self.scores, at, _log_probability(fresh, self.tree))
-        self.codes = np.insert(self.codes, at, fresh)
-        return self.scores[np.searchsorted(self.codes, codes)]
+def _score_codes(docs: DataFrame, tree: DataFrame) -> DataFrame:
+    """``part, code, score`` for the distinct codes of each part of ``docs(part, text)``."""
+    codes = _stored(docs.select("part", "text").groupBy("part").applyInPandas(_gather, "part long, code long"))
+    few = tree.where(F.col("depth") <= SHARED).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(few)
+    tasks = tree.count() // PART + 1
+    deal = lambda code: F.pmod(F.xxhash64(F.shiftright(code, 8).bitwiseAND(F.lit((1 << 8 * DEALT) - 1))), F.lit(tasks)).alias("task")
+
+    def look_up(wanted: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+        code = np.sort(wanted["code"].to_numpy())
+        scores = _log_probability(code, _levels(pd.concat([shared.value, part[["depth", "key", "p"]]]))) if len(code) else np.zeros(0)
+        return pd.DataFrame({"code": code, "score": scores})
+
+    deep = tree.where(F.col("depth") > SHARED).select(deal(F.col("key")), "depth", "key", "p")
+    scored = (codes.select("code").distinct().select(deal(F.col("code")), "code").groupBy("task").cogroup(deep.groupBy("task"))
+              .applyInPandas(look_up, "code long, score double"))
+    return codes.join(scored, "code").select("part", "code", "score")
 
 
 def score_texts(docs: DataFrame, tree: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,23 +216,22 @@ def score_texts(docs: DataFrame, tree: DataFrame, id_col: str = "doc_id", text_c
     ``score`` is the base-10 logarithm of the text's probability. A NULL text is
     scored as an empty one. An untrained tree gives every bit one half.
     """
-    table = tree.toArrow().to_pandas().sort_values("key")
-    end = np.iinfo(np.int64).max  # closes each level, so that a search always ends at a key
-    levels = [(np.append(rows["key"], end), np.append(rows["p"], 0.5)) for rows in (table[table["depth"] == d] for d in range(DEPTH + 1))]
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = _Scorer(shared.value)
-        for batch in batches:
-            done = 0
-            for texts, code, starts in _pieces(batch["text"]):
-                places, codes = pd.factorize(code)
-                own = np.add.reduceat(scorer(codes)[places], starts)
-                length = np.diff([*starts, len(code)])
-                yield pd.DataFrame({"id": batch["id"].iloc[done:done + texts], "n_bytes": length, "score": own,
-                                    "bits_per_byte": -own / np.log10(2) / length})
-                done += texts
-
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.select(F.pmod(F.xxhash64("id", "text"), F.lit(size // GROUP + 1)).alias("part"), "id", "text")
+
+    def score(rows: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
+        scored, done, out = scored.sort_values("code"), 0, []
+        known, scores = scored["code"].to_numpy(), scored["score"].to_numpy()
+        for n, code, starts in _pieces(rows["text"]):
+            places, codes = pd.factorize(code)
+            own = np.add.reduceat(scores[np.searchsorted(known, codes)][places], starts)
+            length = np.diff([*starts, len(code)])
+            out.append(pd.DataFrame({"id": rows["id"].iloc[done:done + n].to_numpy(), "n_bytes": length, "score": own,
+                                     "bits_per_byte": -own / np.log10(2) / length}))
+            done += n
+        return pd.concat(out)
+
     shape = f"id {texts.schema['id'].dataType.simpleString()}, n_bytes long, score double, bits_per_byte double"
-    return texts.mapInPandas(score, shape).withColumnRenamed("id", id_col)
+    return (texts.groupBy("part").cogroup(_score_codes(texts, tree).groupBy("part")).applyInPandas(score, shape)
+            .withColumnRenamed("id", id_col))
