@@ -2,8 +2,9 @@
 
 Characters are merged by an agenda of candidate merges, best score first, leftmost
 first among equals. With a dropout rate each candidate that comes up is skipped if
-a hash of seed, place and piece says so. Seeds thus give different segmentations
-of one text, and a seed always gives the same one. Whatever is skipped, joining the
+a hash of seed, text and place says so. A word is thus split in different ways across
+a corpus, and seeds give different segmentations of one text, but a seed always gives
+the same one. Whatever is skipped, joining the
 pieces gives the text back. At rate 0 the result is the model's own.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -62,43 +63,53 @@ class Vocabulary(NamedTuple):
         return cls(ids, ranks, single, spelled)
 
 
-def _skipped(key: int, place: int, rank: float, rate: float) -> bool:
-    """Draw from seed and chunk (``key``), place and piece; the last steps of splitmix64."""
-    draw = (key + (place << 20) + int(rank)) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF
-    return ((draw ^ draw >> 27) * 0x94D049BB133111EB & 0xFFFFFFFFFFFFFFFF) < rate * 2 ** 64
+def _gaps(key: int, places: np.ndarray, rate: float) -> np.ndarray:
+    """How many candidates are merged before the next is skipped, drawn from ``key`` for every place by splitmix64."""
+    draw = places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+    draw = (draw ^ draw >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    draw = (draw ^ draw >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    draw ^= draw >> np.uint64(31)
+    with np.errstate(divide="ignore"):  # at rate 1 every gap is 0
+        return np.minimum(np.log(((draw >> np.uint64(11)) + 0.5) / 2 ** 53) / np.log1p(-rate), 2 ** 40).astype(np.int64)
 
 
-def _merge_short(parts: list[str], ranks: dict[str, float], rate: float, key: int) -> list[str]:
-    """Merge with the agenda in a plain list, which is quickest for a word."""
-    never = float("inf")
-    places = list(range(len(parts)))
+def _merge_short(parts: list[str], ranks: dict[str, float], skips: Collection[int]) -> tuple[list[str], int]:
+    """Merge with the agenda in a plain list, which is quickest for a word.
+
+    ``skips`` has the numbers of the candidates to skip, in the order in which they come
+    up. Returns the parts and how many candidates came up.
+    """
+    never, tried = float("inf"), 0
     agenda = [ranks.get(a + b, never) for a, b in pairwise(parts)]
     while agenda and (best := min(agenda)) < never:
         i = agenda.index(best)
         merged = parts[i] + parts[i + 1]
-        if rate and _skipped(key, places[i], best, rate):
+        tried += 1
+        if tried - 1 in skips:
             agenda[i] = never
             continue
         parts[i] = merged
-        del parts[i + 1], places[i + 1], agenda[i]
+        del parts[i + 1], agenda[i]
         if i < len(agenda):
             agenda[i] = ranks.get(merged + parts[i + 1], never)
         if i:
             agenda[i - 1] = ranks.get(parts[i - 1] + merged, never)
-    return parts
+    return parts, tried
 
 
-def _merge_long(parts: list[str | None], ranks: dict[str, float], rate: float, key: int) -> list[str]:
+def _merge_long(parts: list[str | None], ranks: dict[str, float], skips: Collection[int]) -> tuple[list[str], int]:
     """The same with a heap and linked places, in n log n steps."""
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     agenda = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
     heapq.heapify(agenda)
+    tried = 0
     while agenda:
-        best, left, merged = heapq.heappop(agenda)
+        _, left, merged = heapq.heappop(agenda)
         right = after[left]
         if parts[left] is None or right >= len(parts) or parts[left] + parts[right] != merged:
             continue  # a merge next to it came first
-        if rate and _skipped(key, left, best, rate):
+        tried += 1
+        if tried - 1 in skips:
             continue
         parts[left], parts[right] = merged, None
         after[left] = after[right]
@@ -108,33 +119,62 @@ def _merge_long(parts: list[str | None], ranks: dict[str, float], rate: float, k
                 heapq.heappush(agenda, (ranks[wider], left, wider))
         if before[left] >= 0 and (wider := parts[before[left]] + merged) in ranks:
             heapq.heappush(agenda, (ranks[wider], before[left], wider))
-    return [part for part in parts if part is not None]
+    return [part for part in parts if part is not None], tried
 
 
-def segment(chunk: str, vocabulary: Vocabulary, rate: float = 0.0, seed: int = 0) -> list[int]:
-    """Piece ids of one chunk."""
+def segment(chunk: str, vocabulary: Vocabulary, skips: Collection[int] = ()) -> tuple[int, bytes]:
+    """How many candidates came up in a chunk, and its piece ids as 32-bit numbers."""
     if chunk == MARK:  # the mark itself, as its bytes: as a piece it would read as a space
-        return [vocabulary.bytes[b] for b in MARK.encode()]
-    key = xxhash.xxh3_64_intdigest(chunk.encode(), seed) if rate else 0
+        return 0, np.array([vocabulary.bytes[b] for b in MARK.encode()], np.int32).tobytes()
     merge = _merge_short if len(chunk) <= SHORT else _merge_long
+    parts, tried = merge(list(chunk.replace(" ", MARK)), vocabulary.ranks, skips)
     out: list[int] = []
-    for part in merge(list(chunk.replace(" ", MARK)), vocabulary.ranks, rate, key):
+    for part in parts:
         if part in vocabulary.ids:
             out.append(vocabulary.ids[part])
         else:
             out += [vocabulary.bytes[b] for b in part.encode()]
-    return out
+    return tried, np.array(out, np.int32).tobytes()
 
 
-def encode(text: str, vocabulary: Vocabulary, rate: float = 0.0, seed: int = 0, known: dict[str, bytes] | None = None) -> np.ndarray:
-    """Piece ids of a text; ``known`` keeps the segmentations of chunks for later texts."""
+def encode(text: str, vocabulary: Vocabulary, rate: float = 0.0, seed: int = 0, known: dict | None = None) -> np.ndarray:
+    """Piece ids of a text.
+
+    ``known`` keeps segmentations for later texts, by chunk and skipped candidates. Which
+    are skipped is drawn anew for every chunk of every text.
+    """
     known = {} if known is None else known
     if len(known) >= REMEMBERED:
         known.clear()
     chunks = CHUNK.findall(" " + text) if text else []
     for chunk in set(chunks).difference(known):
-        known[chunk] = np.array(segment(chunk, vocabulary, rate, seed), np.int32).tobytes()
-    return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
+        known[chunk] = segment(chunk, vocabulary)
+    found = [known[chunk] for chunk in chunks]
+    if rate and chunks:
+        key = xxhash.xxh3_64_intdigest(text.encode(), seed)
+        skip = _gaps(key, np.arange(len(chunks)), rate)
+        left = np.flatnonzero(skip < np.array([tried for tried, _ in found]))
+        skips = {i: () for i in left.tolist()}
+        skip, turn = skip[left], 0
+        while len(left):
+            turn += 1
+            tried = []
+            for i, at in zip(left.tolist(), skip.tolist()):
+                chunk = chunks[i]
+                if len(chunk) > SHORT:  # seldom the same again, and skipped in many places
+                    own = np.cumsum(_gaps(key ^ i + 1, np.arange(3 * len(chunk)), rate) + 1) - 1
+                    found[i] = segment(chunk, vocabulary, {at, *(own + at + 1).tolist()})
+                    tried.append(0)
+                    continue
+                skips[i] = which = (*skips[i], at)
+                if (chunk, which) not in known:
+                    known[chunk, which] = segment(chunk, vocabulary, which)
+                found[i] = known[chunk, which]
+                tried.append(found[i][0])
+            skip = skip + 1 + _gaps(key, left + (turn << 40), rate)
+            more = skip < np.array(tried)
+            left, skip = left[more], skip[more]
+    return np.frombuffer(b"".join([ids for _, ids in found]), np.int32)
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
