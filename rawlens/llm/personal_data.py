@@ -35,6 +35,19 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+#: How many characters an account number has in each country. Countries that aren't listed may have any number.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
+
+def _account(text: str) -> bool:
+    account = text.replace(" ", "")
+    return ACCOUNT_LENGTHS.get(account[:2], len(account)) == len(account) and mod97(account)
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -65,7 +78,7 @@ KINDS = (
     Kind("ip", re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")), 0.8),
     Kind("card", re.compile(r"[0-9](?:[ -]?[0-9])+"), _card, 0.9),
     Kind("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 8 <= len(_digits(s)) <= 15, 0.8),
-    Kind("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"), lambda s: mod97(s.replace(" ", "")), 0.8,
+    Kind("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"), _account, 0.8,
          _near("iban|account|bank|konto|cuenta|compte")),
     Kind("local_phone", re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"), lambda s: True, 0.6, CALL),
     Kind("ssn", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
@@ -74,8 +87,23 @@ KINDS = (
 )
 
 
+def _accounts(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers without the upper-case words and numbers that follow: the longest valid span that ends with a word."""
+    at = 0
+    while match := kind.pattern.search(text, at):
+        start, end = match.span()
+        while end > start and not kind.valid(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        at = max(end, start + 4)
+
+
 def _spans(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
     """Leftmost spans that don't overlap; an e-mail address is found from its ``@`` and extended to the left."""
+    if kind.name == "iban":
+        yield from _accounts(kind, text)
+        return
     last = 0
     for match in kind.pattern.finditer(text):
         start, end = match.span()
