@@ -3,8 +3,7 @@
 The features of a text are the n-grams of its lower-case characters, with one space
 between words; each counts once. A feature is scaled by its naive Bayes log-count
 ratio: how much commoner it is in toxic texts than in others, over all labelled texts.
-Ratios near zero, and those of very rare n-grams, say nothing and count as zero, which
-leaves a tenth of the features. A logistic regression then weighs what remains.
+Ratios that chance explains as well count as zero, which leaves few features of a text. A logistic regression then weighs what remains.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from rawlens.llm.text import unit_interval
 SHORTEST, LONGEST = 3, 7
 #: N-grams fall into this many buckets by their hash, whatever the size of a corpus.
 BUCKETS = 1 << 18
-#: Texts an n-gram must occur in, and the least ratio either way, to count.
-LEAST_TEXTS, LEAST_RATIO = 3, 0.5
+#: Standard errors from zero that a ratio must lie to count.
+LEAST_ERRORS = 3
 #: Characters of a text that are hashed at once.
 PIECE = 1 << 20
 STEPS, SHRINKAGE = 40, 0.01
@@ -84,7 +83,7 @@ def _log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     texts, counts = counts[:, -1], counts[:, :-1]
     clean, toxic = (counts + 1) / (texts[:, None] + 2)
     ratios = np.log(toxic / clean)
-    ratios[(counts.sum(axis=0) < LEAST_TEXTS) | (np.abs(ratios) < LEAST_RATIO)] = 0
+    ratios[np.abs(ratios) < LEAST_ERRORS * np.sqrt((1 / (counts + 1)).sum(axis=0))] = 0
     return (ratios if texts.all() else np.zeros(BUCKETS)), texts
 
 
@@ -109,7 +108,7 @@ def _regress(found: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) ->
     return last
 
 
-def fit_classifier(labelled: DataFrame, fitted_texts: int = 4000) -> Classifier:
+def fit_classifier(labelled: DataFrame, fitted_texts: int = 10_000) -> Classifier:
     """Learn from ``labelled(id, text, toxic)``, where ``toxic`` is 0 or 1.
 
     All labelled texts count in the log-count ratios. The regression is fitted to
