@@ -3,7 +3,7 @@
 The features of a text are the n-grams of its lower-case characters, with one space
 between words; each counts once. A feature is scaled by its naive Bayes log-count
 ratio: how much commoner it is in toxic texts than in others, over all labelled texts.
-Ratios that chance explains as well count as zero, which leaves few features of a text. A logistic regression then weighs what remains.
+Ratios that are small, or that chance explains as well, count as zero, which leaves few features of a text. A logistic regression then weighs what remains.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from rawlens.llm.text import unit_interval
 SHORTEST, LONGEST = 3, 7
 #: N-grams fall into this many buckets by their hash, whatever the size of a corpus.
 BUCKETS = 1 << 18
-#: Standard errors from zero that a ratio must lie to count.
-LEAST_ERRORS = 3
+#: How far from zero a ratio must lie to count, in standard errors and as such. The second bound keeps
+#: features few in a large corpus, where the first one lets every small difference pass.
+LEAST_ERRORS, LEAST_RATIO = 3, 0.7
 #: Characters of a text that are hashed at once.
 PIECE = 1 << 20
 STEPS, SHRINKAGE = 40, 0.01
@@ -83,7 +84,7 @@ def _log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     texts, counts = counts[:, -1], counts[:, :-1]
     clean, toxic = (counts + 1) / (texts[:, None] + 2)
     ratios = np.log(toxic / clean)
-    ratios[np.abs(ratios) < LEAST_ERRORS * np.sqrt((1 / (counts + 1)).sum(axis=0))] = 0
+    ratios[np.abs(ratios) < np.maximum(LEAST_RATIO, LEAST_ERRORS * np.sqrt((1 / (counts + 1)).sum(axis=0)))] = 0
     return (ratios if texts.all() else np.zeros(BUCKETS)), texts
 
 
@@ -108,12 +109,11 @@ def _regress(found: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) ->
     return last
 
 
-def fit_classifier(labelled: DataFrame, fitted_texts: int = 10_000) -> Classifier:
+def fit_classifier(labelled: DataFrame, fitted_texts: int = 5000) -> Classifier:
     """Learn from ``labelled(id, text, toxic)``, where ``toxic`` is 0 or 1.
 
     All labelled texts count in the log-count ratios. The regression is fitted to
-    about ``fitted_texts`` of them, drawn by a hash of id and text, as its few remaining
-    features need no more. Rows without a label are ignored and a NULL text counts as
+    about ``fitted_texts`` of them, drawn by a hash of id and text; their features come to the driver. Rows without a label are ignored and a NULL text counts as
     empty. Where one of the labels is missing, every text gets the same score.
     """
     labelled = labelled.where("toxic IS NOT NULL").select("id", "text", "toxic")
