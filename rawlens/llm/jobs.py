@@ -10,7 +10,7 @@ from rawlens.llm import context_tree, line_dedup, mixing, ngram_join, quality, s
 from rawlens.llm.personal_data import find_personal_data
 from rawlens.llm.pieces import encode_documents
 from rawlens.llm.text import word_count
-from rawlens.llm.toxicity import fit_classifier, score_toxicity
+from rawlens.llm.toxicity import fit_classifier, labelled_texts, score_toxicity
 from rawlens.llm.word_frequencies import frequency_scores
 from rawlens.sources.parquet import read_named
 
@@ -92,13 +92,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely every document is toxic, learned from three quarters of the labelled ones.
+    """How likely every document is toxic, learned from a sample of three quarters of the labelled ones.
 
     A checksum of the id tells which documents are held out. Those without an id are not.
     """
     docs = read_named(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    labels = read_named(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    classifier = fit_classifier(docs.join(labels, "doc_id").withColumnRenamed("doc_id", "id"))
+    labels = read_named(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
+    classifier = fit_classifier(labelled_texts(docs.withColumnRenamed("doc_id", "id"), labels))
     return score_toxicity(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -2,7 +2,7 @@
 
 The features of a text are the n-grams of its lower-case characters, with one space
 between words; each counts once. A feature is scaled by its naive Bayes log-count
-ratio: how much commoner it is in toxic texts than in others, over all labelled texts.
+ratio: how much commoner it is in toxic texts than in others.
 Ratios that are small, or that chance explains as well, count as zero, which leaves few features of a text. A logistic regression then weighs what remains.
 """
 
@@ -109,12 +109,24 @@ def _regress(found: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) ->
     return last
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 40_000) -> DataFrame:
+    """``id, text, toxic`` of the rows of ``docs(id, text)`` that ``labels(id, toxic)`` marks.
+
+    Of more than ``most`` labelled ids about so many are drawn by a hash. That bounds what is sent to
+    every task, so that texts stay where they are read. An id with both labels is toxic.
+    """
+    labels = labels.where("id IS NOT NULL AND toxic IS NOT NULL").groupBy("id").agg(F.max("toxic").alias("toxic"))
+    drawn = labels.where(unit_interval(F.col("id")) < most / max(labels.count(), 1))
+    return docs.select("id", "text").join(F.broadcast(drawn), "id")
+
+
 def fit_classifier(labelled: DataFrame, fitted_texts: int = 5000) -> Classifier:
     """Learn from ``labelled(id, text, toxic)``, where ``toxic`` is 0 or 1.
 
-    All labelled texts count in the log-count ratios. The regression is fitted to
-    about ``fitted_texts`` of them, drawn by a hash of id and text; their features come to the driver. Rows without a label are ignored and a NULL text counts as
-    empty. Where one of the labels is missing, every text gets the same score.
+    All rows count in the log-count ratios. The regression is fitted to about
+    ``fitted_texts`` of them, drawn by a hash of id and text, whose features come to the
+    driver. Rows without a label are ignored and a NULL text counts as empty. Where one
+    of the labels is missing, every text gets the same score.
     """
     labelled = labelled.where("toxic IS NOT NULL").select("id", "text", "toxic")
     ratios, texts = _log_count_ratios(labelled)

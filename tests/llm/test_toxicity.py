@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from rawlens.llm.toxicity import BUCKETS, features, fit_classifier, score_toxicity
+from rawlens.llm.toxicity import BUCKETS, features, fit_classifier, labelled_texts, score_toxicity
 
 
 def texts(seed: int, count: int) -> list[tuple[int, str, int]]:
@@ -47,3 +47,11 @@ def test_odd_tables(spark):
     for labelled in (docs, docs.limit(0), docs.where("toxic = 1")):
         rows = score_toxicity(docs, fit_classifier(labelled), "id").collect()
         assert len(rows) == 4 and all(0 < row.score < 1 for row in rows)
+
+
+def test_labels_meet_their_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(2000)] + [(None, "none"), (7, "again")], "id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)] + [(8, 1), (9, None), (None, 1)], "id long, toxic int")
+    rows = labelled_texts(docs, labels).collect()
+    assert len(rows) == 1001 and all(row.toxic == (row.id % 2 or row.id == 8) for row in rows)
+    assert 50 < labelled_texts(docs, labels, most=100).count() < 150
