@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rawlens.operators import cleaning, imputation, profiling, similarity, sketches
+from rawlens.operators import cleaning, dependencies, imputation, profiling, representatives, similarity, sketches
 from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS, BRONZE_TEXT_COLUMNS
 from rawlens.sources.parquet import bronze, rating_codes
@@ -474,6 +474,25 @@ def approx_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.surplus_copies(bronze(spark, base_dir))
 
 
+# --- keys and dependencies ---------------------------------------------------------
+
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every pair of columns, how many rows keep one from determining the other."""
+    return dependencies.column_dependencies(bronze(spark, base_dir), BRONZE_COLUMNS)
+
+
+COLUMN_DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS determinant, '{b}' AS dependent, CAST(coalesce(sum(n - m), 0) AS BIGINT) AS violations, coalesce(sum(n - m), 0) = 0 AS holds "
+    f"FROM (SELECT sum(k) AS n, max(k) AS m FROM (SELECT {_q(a)} AS a, {_q(b)} AS b, count(*) AS k FROM title_bronze GROUP BY ALL) GROUP BY a)"
+    for a in BRONZE_COLUMNS for b in BRONZE_COLUMNS if a != b
+)
+
+
+def unique_column_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row: the keys to choose from."""
+    return dependencies.unique_column_sets(bronze(spark, base_dir), BRONZE_COLUMNS)
+
+
 # --- duplicates across keys -------------------------------------------------------
 
 def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -481,6 +500,11 @@ def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame
     return similarity.near_duplicate_pairs(bronze(spark, base_dir))
 
 
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A representative for every show_id whose synopsis nearly equals others'."""
+    return representatives.near_duplicate_groups(bronze(spark, base_dir))
+
+
 def title_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of show_ids linked by shared normalised titles, transitively."""
     return similarity.title_clusters(bronze(spark, base_dir))
