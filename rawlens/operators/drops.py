@@ -102,3 +102,17 @@ def null_marker_usage(records: DataFrame, columns: list[str], tokens: list[str])
         .groupBy("file_id", "column_name", "marker")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def encoding_faults(files: DataFrame) -> DataFrame:
+    """Files of raw bytes that are not valid UTF-8 or mix styles of line end.
+
+    ``crlf`` counts CR directly followed by LF, ``lf`` and ``cr`` every other one. They are counted on the
+    bytes, inside quoted fields too, so a file in another encoding has its counts as well.
+    """
+    letters = F.decode("content", "ISO-8859-1")  # a letter for each byte, whatever the encoding
+    count = lambda pattern: F.regexp_count(letters, F.lit(pattern)).cast("bigint")
+    counted = files.select("file_id", "path", F.is_valid_utf8(F.col("content").cast("string")).alias("valid_utf8"),
+                           count(r"\r\n").alias("crlf"), count(r"(?<!\r)\n").alias("lf"), count(r"\r(?!\n)").alias("cr"))
+    styles = sum((F.col(c) > 0).cast("int") for c in ("crlf", "lf", "cr"))
+    return counted.where(~F.col("valid_utf8") | (styles > 1))

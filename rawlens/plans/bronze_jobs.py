@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rawlens.operators import cleaning, dependencies, imputation, profiling, representatives, similarity, sketches
+from rawlens.plans import curation
 from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS, BRONZE_TEXT_COLUMNS
 from rawlens.sources.parquet import bronze, rating_codes
@@ -448,6 +449,16 @@ def silver_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.silver_titles(bronze(spark, base_dir), rating_codes(spark, base_dir))
 
 
+def bronze_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that fail a check of the profile, with their reasons; they and the passing rows are stored apart."""
+    return curation.quarantine_rows(bronze(spark, base_dir))
+
+
+def title_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per title, merged from all its rows and show_ids, with gaps filled."""
+    return curation.merge_titles(bronze(spark, base_dir))
+
+
 # --- estimates --------------------------------------------------------------------
 
 TOP_VALUE_COLUMNS = ["type", "rating", "duration", "country", "listed_in", "director"]

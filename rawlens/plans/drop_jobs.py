@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlens.operators import changes, drops as drop_ops
-from rawlens.plans import ingest
+from rawlens.plans import history, ingest
 from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS
 from rawlens.session import fresh_dir, shared_dir
 from rawlens.sources import csv_text
-from rawlens.sources.parquet import bronze, drops
+from rawlens.sources.parquet import bronze, drops, read_named
 
 BRONZE_TABLE = "bronze_titles"
 
@@ -77,6 +77,20 @@ def drop_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_ops.header_mismatches(csv_text.parse_files(drops(spark, base_dir)))
 
 
+def drop_encoding_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files delivered as bytes that are not valid UTF-8 or mix styles of line end."""
+    return drop_ops.encoding_faults(read_named(spark, base_dir, "title_drop_bytes"))
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of every day's deliveries, with running totals from the stored profiles."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    records = _normalized(spark, base_dir, ["file_id", "received_at"]).withColumn("load_date", day)
+    stored = fresh_dir(spark, "profile-history")
+    history.store_summaries(history.summarise_loads(records, BRONZE_COLUMNS), stored)
+    return history.running_totals(spark, stored)
+
+
 def late_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files received after a file exported later than them."""
     return drop_ops.late_files(drops(spark, base_dir))

@@ -29,7 +29,8 @@ from rawlens.schema import BRONZE_COLUMNS
 # '6" pipe'. Text after a closing quote (as in '"a"b') stays part of the field. A lone
 # carriage return is text too. Possessive quantifiers keep matching linear.
 REST_PATTERN = r'(?:[^,\r\n]++|\r(?!\n))*+'
-ONE_FIELD = r'(?:"(?:[^"]++|"")*+"' + REST_PATTERN + r'|(?!")' + REST_PATTERN + r')'
+# A quote that is never closed runs to the end of the file.
+ONE_FIELD = r'(?:"(?:[^"]++|"")*+(?:"' + REST_PATTERN + r'|\z)|(?!")' + REST_PATTERN + r')'
 RECORD_PATTERN = r'(?=[^\r\n]|\r(?!\n))' + ONE_FIELD + r'(?:,' + ONE_FIELD + r')*+'
 # One field, matched after a comma is put in front of the record.
 FIELD_PATTERN = ',(' + ONE_FIELD + ')'
@@ -68,7 +69,7 @@ def _unquote(field: Column) -> Column:
         F.when(~field.startswith('"'), field)
         .when(single_run, F.replace(inner, F.lit('""'), F.lit('"')))
         .when(field.rlike(QUOTED_PATTERN), F.concat(F.replace(head, F.lit('""'), F.lit('"')), tail))
-        .otherwise(field)
+        .otherwise(F.replace(F.substring(field, F.lit(2), F.length(field)), F.lit('""'), F.lit('"')))  # never closed
     )
 
 

@@ -1,9 +1,11 @@
 """Drop-file jobs compared with single-process versions built on Python's csv module."""
 
 import datetime
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rawlens.operators import drops as drop_ops
 from rawlens.plans import drop_jobs as D
@@ -185,3 +187,12 @@ def test_long_quoted_field_parses(spark):
     files = _sample_files(spark, [buf.getvalue()])
     got = csv_text.scan_records(files, ["a", "b"]).orderBy("record_no").collect()
     assert [r["a"] for r in got] == ["1", "2"] and got[0]["b"] == long_value
+
+
+def test_stray_and_unclosed_quotes_follow_the_csv_module(spark):
+    # Made-up files of random commas, quotes and line ends; many hold a quote that is never closed.
+    draw = random.Random(3)
+    texts = ['a,b\n"open,x\n1,2\n'] + ["".join(draw.choices(['"', '"', ",", "\n", "x", " y", "\r\n"], k=draw.randrange(1, 14))) for _ in range(3000)]
+    files = spark.createDataFrame(list(enumerate(texts)), "id long, content string")
+    for row in files.select("content", csv_text.record_fields(F.col("content")).alias("records")).collect():
+        assert row.records == brute.parse(row.content), row.content
