@@ -31,7 +31,7 @@ LETTER, OTHER = r"[^\W\d_²³¹¼½¾]", r"[\W\d_²³¹¼½¾]"
 CHUNK = re.compile(rf" *(?:(?![ \n{MARK}]){OTHER})*{LETTER}+| *(?:(?![ \n{MARK}]){OTHER})+| +|[\n{MARK}]")
 ACROSS = re.compile(rf"\n|[^{MARK}]{MARK}|{LETTER}{OTHER}")
 #: Segmentations a task remembers; it starts over when it holds so many.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Characters of text that are encoded together.
 TOGETHER = 1 << 19
 #: Characters up to which a chunk counts as short. Fewer candidates than twice that come up in it.
@@ -143,7 +143,7 @@ class Segmentations:
         self.numbers: dict[str, int] = {}
         self.chunks: list[str] = []
         self.skips: list[int] = []  # as bits
-        self.tried, self.start, self.size = (np.empty(1024, np.int64) for _ in range(3))
+        self.length, self.tried, self.start, self.size = (np.empty(1024, np.int64) for _ in range(4))
         self.after, self.pieces, self.used = np.empty((1024, 2 * SHORT), np.int32), np.empty(8192, np.int32), 0
 
     def keep(self, chunks: list[str], skips: list[int], tried: np.ndarray, sizes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -151,11 +151,12 @@ class Segmentations:
         first, end = len(self.chunks), len(self.chunks) + len(chunks)
         self.chunks += chunks
         self.skips += skips
-        for name, rows in (("tried", end), ("start", end), ("size", end), ("after", end), ("pieces", self.used + len(pieces))):
+        for name, rows in (("length", end), ("tried", end), ("start", end), ("size", end), ("after", end), ("pieces", self.used + len(pieces))):
             held = getattr(self, name)
             if rows > len(held):  # at least twice the room, so that growing stays cheap
                 setattr(self, name, np.concatenate([held, np.empty((max(rows - len(held), len(held)), *held.shape[1:]), held.dtype)]))
         self.tried[first:end], self.size[first:end], self.after[first:end] = tried, sizes, -1
+        self.length[first:end] = np.fromiter(map(len, chunks), np.int64, len(chunks))
         self.start[first:end] = self.used + np.cumsum(sizes) - sizes
         self.pieces[self.used:self.used + len(pieces)] = pieces
         self.used += len(pieces)
@@ -174,12 +175,14 @@ class Segmentations:
     def work_out_within(self, chunks: list[str], skips: list[int], width: int) -> np.ndarray:
         """The same in arrays of ``width`` letters a chunk. Longer ones go one by one, as do those with unknown letters or the mark itself."""
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        codes = np.frombuffer("".join(chunks).replace(" ", MARK).encode("utf-32-le"), np.uint32)
+        codes = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)
+        marks = codes[np.cumsum(lengths) - lengths] == ord(MARK)
+        codes = np.where(codes == ord(" "), ord(MARK), codes)
         inside = np.arange(width) < np.minimum(lengths, width)[:, None]
         parts = np.full(inside.shape, -1, np.int32)
         places = (np.cumsum(lengths) - lengths)[:, None] + np.arange(width)
         parts[inside] = self.letters[codes[places[inside]]]
-        alone = np.flatnonzero((lengths > width) | ((parts < 0) & inside).any(axis=1) | np.fromiter((c == MARK for c in chunks), bool, len(chunks)))
+        alone = np.flatnonzero((lengths > width) | ((parts < 0) & inside).any(axis=1) | marks)
         sizes, tried = lengths.copy(), np.zeros(len(chunks), np.int64)
         parts[alone], sizes[alone] = -1, 0
         agenda = np.full((len(chunks), width - 1), np.inf, np.float32)
@@ -263,7 +266,7 @@ def encode_texts(texts: list[str], known: Segmentations, rate: float = 0.0, seed
         places = np.arange(len(chunks)) - np.repeat(np.cumsum(counts) - counts, counts)
         skip = _gaps(keys, places, rate)
         left = np.flatnonzero(skip < known.tried[numbers])
-        long = np.fromiter((len(chunks[i]) > SHORT for i in left.tolist()), bool, len(left))
+        long = known.length[numbers[left]] > SHORT
         for i, at in zip(left[long].tolist(), skip[left[long]].tolist()):  # seldom the same again, and skipped in many places
             further = np.cumsum(_gaps(keys[i] ^ np.uint64(places[i] + 1), np.arange(3 * len(chunks[i])), rate) + 1) - 1
             ids = np.frombuffer(segment(chunks[i], known.vocabulary, {at, *(further + at + 1).tolist()})[1], np.int32)
