@@ -1,10 +1,9 @@
-"""Join documents with similar word n-grams through a MinHash LSH forest.
+"""Join documents with similar word n-grams through MinHash signatures.
 
-Each document is the set of its five-word shingles. A forest of tries holds the
-MinHash signatures: in each tree, documents that share a long enough prefix of
-their labels are candidates. The prefix starts at full length and is shortened
-until pairs at the wanted similarity meet in some tree with the wanted
-probability. Candidates are then compared exactly.
+Each document is the set of its five-word shingles. Its signature has a label in
+each of several trees; documents with the same label prefix are candidates. One prefix
+length holds for all: the longest at which pairs at the wanted similarity meet in some
+tree with the wanted probability. Candidates are then compared exactly.
 
 Documents with equal sets form one class and are compared once. Candidates of a
 tree node are compared where their sets are, in blocks of bounded size; only
