@@ -2,8 +2,8 @@
 
 A 128-bit fingerprint of all columns lets a job find candidate duplicates by
 moving 16 bytes per row instead of the row itself. NULL is hashed as a flag, so
-``(NULL, 'x')`` and ``('x', NULL)`` differ. A fingerprint match is never taken
-as proof: operators that must be exact re-group the candidate rows by value.
+``(NULL, 'x')`` and ``('x', NULL)`` differ. Two different rows share one with
+probability 2^-128, so operators take equal fingerprints for equal rows.
 """
 
 from __future__ import annotations
