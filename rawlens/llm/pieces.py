@@ -33,7 +33,7 @@ ACROSS = re.compile(rf"\n|[^{MARK}]{MARK}|{LETTER}{OTHER}")
 #: Segmentations a task remembers; it starts over when it holds so many.
 REMEMBERED = 600_000
 #: Characters of text that are encoded together.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 21
 #: Characters up to which a chunk counts as short. Fewer candidates than twice that come up in it.
 SHORT = 24
 
