@@ -58,7 +58,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     plain = F.filter("spans", lambda s: s["kind"].isin(*PLAIN_KINDS))
     return found.select("doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS],
-                        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+                        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

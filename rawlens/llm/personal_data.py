@@ -35,7 +35,7 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
-#: How many characters an account number has in each country. Countries that aren't listed may have any number.
+#: How many characters an account number has in each country that issues them.
 ACCOUNT_LENGTHS = {country: length for length, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
     22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
@@ -45,7 +45,13 @@ ACCOUNT_LENGTHS = {country: length for length, countries in {
 
 def _account(text: str) -> bool:
     account = text.replace(" ", "")
-    return ACCOUNT_LENGTHS.get(account[:2], len(account)) == len(account) and mod97(account)
+    return ACCOUNT_LENGTHS.get(account[:2]) == len(account) and mod97(account)
+
+
+def _address(text: str) -> bool:
+    """Four parts up to 255 each, whatever zeros they start with."""
+    parts = [part.lstrip("0") for part in text.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _digits(text: str) -> str:
@@ -75,7 +81,7 @@ CALL = _near("call|phone|tel|telephone|mobile|fax|contact|telefon|teléfono|tél
 #: In the order in which spans are listed. A digit run is only tried from its start, so long runs take linear time.
 KINDS = (
     Kind("email", re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda s: True, 0.9),
-    Kind("ip", re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")), 0.8),
+    Kind("ip", re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _address, 0.8),
     Kind("card", re.compile(r"[0-9](?:[ -]?[0-9])+"), _card, 0.9),
     Kind("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 8 <= len(_digits(s)) <= 15, 0.8),
     Kind("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"), _account, 0.8,
@@ -84,6 +90,10 @@ KINDS = (
     Kind("ssn", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
          lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000", 0.6,
          _near("ssn|social security|taxpayer")),
+    Kind("access_key", re.compile(r"(?<![A-Za-z0-9_-])(?:A[KS]IA[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})"
+                                  r"(?![A-Za-z0-9_-])|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"), lambda s: True, 0.9),
+    Kind("secret", re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+"), lambda s: not s.isdigit() and not s.isalpha(), 0.6,
+         _near("token|secret|password|passwd|credentials?|(?:api|access|auth)[ _-]?(?:key|token)")),
 )
 
 
