@@ -9,6 +9,9 @@ changes, so a source misses its target by at most its last open document.
 
 Pairs are settled inside blocks of bounded size. Each block leaves one open
 document, and those meet in the next level's blocks: a reduction tree.
+
+What the last document of a source leaves open is made up for by smaller ones: a few
+of each order of size change their minds, larger ones first, as far as they fit.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from rawlens.session import shared_dir
 
 #: Documents settled by one block; also the fan-in of the reduction tree.
 BLOCK = 256
+#: Documents of each order of size (power of two) in a source that may make up for its last one.
+SPARE = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -62,18 +67,44 @@ def _settle(items: Column, seed: int) -> Column:
         held_settles = F.when(gains, held["weight"] - held["mass"] <= new["mass"]).otherwise(
             held["mass"] <= new["weight"] - new["mass"])
         moved = F.when(gains, up).otherwise(-down)
-        extra = (gains == held_settles).cast("int")
-        settled = F.when(held_settles, held["doc"]).otherwise(new["doc"])
+        settles = F.when(held_settles, held).otherwise(new)
+        extra = ((gains == held_settles) & (settles["weight"] > 0)).cast("int")
         still_open = F.when(held_settles, new.withField("mass", new["mass"] - moved)).otherwise(
             held.withField("mass", held["mass"] + moved))
         return F.struct(still_open.alias("held"),
-                        F.concat(acc["done"], F.array(F.struct(settled.alias("doc"), extra.alias("extra")))).alias("done"))
+                        F.concat(acc["done"], F.array(F.struct(settles["doc"].alias("doc"), extra.alias("extra")))).alias("done"))
 
     first = F.get(items, F.lit(0))
     none = F.filter(F.array(F.struct(first["doc"].alias("doc"), F.lit(0).alias("extra"))), lambda _: F.lit(False))
     return F.aggregate(F.slice(items, F.lit(2), F.size(items)), F.struct(first.alias("held"), none.alias("done")), step)
 
 
+def _made_up(settled: DataFrame, left: DataFrame) -> DataFrame:
+    """``settled`` after small documents have made up for the words by which sources miss their targets.
+
+    ``left`` has ``of`` (a source) and ``miss``, the words still to take (negative: to give back).
+    """
+    weight = F.col("doc.size") * F.col("doc.rows")
+    fits = (weight > 0) & (weight <= F.abs("miss")) & (F.col("extra") == (F.col("miss") < 0).cast("int"))
+    order = Window.partitionBy("source", F.length(F.bin(weight))).orderBy(F.xxhash64("doc.id", "doc.size"), "doc.id")
+    spare = (settled.join(left, F.col("source").eqNullSafe(F.col("of"))).where(fits)
+             .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= SPARE)
+             .groupBy("source").agg(F.abs(F.first("miss")).alias("miss"), F.sort_array(F.collect_list(F.struct(
+                 weight.alias("weight"), F.col("doc.id").alias("id"), F.col("doc.size").alias("size"))), asc=False).alias("items")))
+
+    def take(acc: Column, item: Column) -> Column:
+        fit = item["weight"] <= acc["miss"]
+        return F.struct(F.when(fit, acc["miss"] - item["weight"]).otherwise(acc["miss"]).alias("miss"),
+                        F.when(fit, F.concat(acc["items"], F.array(item))).otherwise(acc["items"]).alias("items"))
+
+    start = F.struct(F.col("miss").alias("miss"), F.slice("items", 1, 0).alias("items"))
+    changed = (spare.select("source", F.explode(F.aggregate("items", start, take)["items"]).alias("item"))
+               .select(F.struct("source", "item.id", "item.size").alias("change")))
+    own = F.struct("source", F.col("doc.id").alias("id"), F.col("doc.size").alias("size"))
+    return settled.join(changed, own.eqNullSafe(F.col("change")), "left").select(
+        "source", "doc", F.when(F.col("change").isNull(), F.col("extra")).otherwise(1 - F.col("extra")).alias("extra"))
+
+
 def choose_copies(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, cap: float = 2.0,
                   seed: int = 0) -> DataFrame:
     """How many copies of each document the mix takes.
@@ -108,9 +139,11 @@ def choose_copies(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), shar
         if nodes <= 1:
             break
         nodes = -(-nodes // BLOCK)
-    last = (unit_interval(F.col("item.key"), F.lit(seed + 1)) * F.col("item.weight") < F.col("item.mass")).cast("int")
-    settled.append(level.select("source", "item.doc", last.alias("extra")))
-    return (reduce(DataFrame.unionByName, settled)
+    # The last one falls to the side on which most of its source's documents can make up for it.
+    last = ((F.col("item.weight") > 0) & (F.col("item.doc.target") / F.col("item.doc.source_size") - F.col("item.doc.whole") >= 0.5))
+    ends = level.select("source", "item", F.coalesce(last, F.lit(False)).cast("int").alias("extra")).checkpoint()
+    left = ends.select(F.col("source").alias("of"), (F.col("item.mass") - F.col("extra") * F.col("item.weight")).alias("miss"))
+    return (_made_up(reduce(DataFrame.unionByName, settled), left).unionByName(ends.select("source", "item.doc", "extra"))
             .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("doc.rows"))))
             .select("doc.id", "source", "doc.size", "doc.source_size", "doc.target",
                     (F.col("doc.whole") + F.col("extra")).alias("copies")))

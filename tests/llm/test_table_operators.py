@@ -34,6 +34,18 @@ def test_mix_meets_targets(spark):
     assert mixing.choose_copies(sizes.limit(0)).count() == 0
 
 
+def test_mix_of_small_sources_is_near_its_targets_and_takes_empty_documents_once(spark):
+    rng = random.Random(5)
+    rows = [(100 * s + i, f"s{s:02}", 6000 if i == 0 else rng.randint(1, 300)) for s in range(20) for i in range(40)]
+    rows += [(10_000 + i, f"s{i % 20:02}", 0) for i in range(200)]
+    taken, targets = {}, {}
+    for r in mixing.choose_copies(spark.createDataFrame(rows, "id long, source string, size long")).collect():
+        assert r.size or r.copies == int(r.target / r.source_size)
+        taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - target) <= 0.02 * target for s, target in targets.items())
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = spark.createDataFrame([(i, f"w {i}", "a", i) for i in range(20)] + [(None, None, None, 1)], "doc_id long, text string, source string, size long")
     mixed = mixing.mix_documents(docs)
