@@ -42,7 +42,7 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to and its number of near copies."""
-    return ngram_join.similar_documents(read_named(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    return ngram_join.similar_documents(read_named(spark, folder, "documents")).drop("mark").withColumnRenamed("id", "doc_id")
 
 
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ def _signatures(length: int):
                 least = np.array([((own * f) ^ ((own * f) >> np.uint64(32))).min() for f in factors]) if len(own) else factors
                 labels.append([xxhash.xxh3_64_intdigest(part.tobytes(), seed=tree) - 2 ** 63
                                for tree, part in enumerate(least.reshape(TREES, length))])
-            yield pd.DataFrame({"id": batch["id"], "print": prints, "labels": labels})
+            yield pd.DataFrame({"id": batch["id"], "mark": batch["mark"], "print": prints, "labels": labels})
 
     return sign
 
@@ -135,25 +135,27 @@ def _compare(threshold: float):
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                       recall: float = 0.995) -> DataFrame:
-    """One row per document: ``id, group_id, class_id, links``.
+    """One row per document: ``id, group_id, class_id, links, mark``.
 
     ``links`` counts the other documents whose shingle sets have at least the given
     Jaccard similarity. ``group_id`` is the smallest id that links lead to, and
     ``class_id`` the smallest id with an equal set. A text without a word is
     similar to nothing. Ids are integers; rows that share an id are documents of
-    their own, and rows without one are left out.
+    their own, told apart by ``mark``, a hash of the text. Rows without an id are left out.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("mark")).where("id IS NOT NULL")
     signed = texts.mapInPandas(_signatures(prefix_length(TREES, LABEL, similarity, recall)),
-                               "id long, print binary, labels array<long>").checkpoint()
+                               "id long, mark long, print binary, labels array<long>").checkpoint()
     classes = (signed.where("print IS NOT NULL").groupBy("print")
                .agg(F.min(F.struct("id", "labels")).alias("first"), F.count("*").alias("copies"))
                .select("print", "first.id", "first.labels", "copies").checkpoint())
     nodes = classes.select("print", F.posexplode("labels").alias("tree", "label"))
     # A node that holds the same documents in several trees is compared in the first of them.
-    crowded = (nodes.groupBy("tree", "label").agg(F.count("*").alias("n"), F.sum(F.xxhash64("print") % (1 << 40)).alias("who"))
-               .where("n > 1").groupBy("n", "who").agg(F.min(F.struct("tree", "label")).alias("node"))
+    crowded = (nodes.groupBy("tree", "label").agg(F.count("*").alias("n"), F.min("print").alias("least"), F.max("print").alias("most"),
+                                                 F.bit_xor(F.xxhash64("print")).alias("who"))
+               .where("n > 1").groupBy("n", "least", "most", "who").agg(F.min(F.struct("tree", "label")).alias("node"))
                .select("node.*", F.ceil(F.col("n") / BLOCK).alias("blocks")))
     places = (nodes.join(crowded, ["tree", "label"]).groupBy("print")
               .agg(F.collect_list(F.array(F.col("tree").cast("long"), "label", "blocks")).alias("nodes")))
@@ -166,13 +168,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     about = (classes.select("print", F.col("id").alias("class_id"), "copies")
              .join(compared.groupBy("print").agg(F.sum("links").alias("linked")), "print", "left").join(named, "print", "left")
              .select("print", "class_id", "group_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return signed.select("id", "print").join(about, "print", "left").select(
+    return signed.select("id", "mark", "print").join(about, "print", "left").select(
         "id", F.coalesce("group_id", "class_id", "id").alias("group_id"), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"))
+        F.coalesce("links", F.lit(0)).alias("links"), "mark")
 
 
-def keep_first_of_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that are similar to one with a smaller id, directly or through others."""
-    later = similar_documents(docs, id_col, **options).where("id <> group_id").select(F.col("id").alias("of")).distinct()
-    return (docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-            .join(later, F.col("id") == F.col("of"), "left_anti").select("row.*"))
+def keep_first_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that are similar to one with a smaller id, directly or through others.
+
+    Rows that share an id are judged one by one; those equal in id and text stay or go together.
+    """
+    later = (similar_documents(docs, id_col, text_col, **options).where("id <> group_id")
+             .select(F.col("id").alias("of"), F.col("mark").alias("with")).distinct())
+    return (docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"))
+            .join(later, (F.col("id") == F.col("of")) & (F.col("mark") == F.col("with")), "left_anti").select("row.*"))

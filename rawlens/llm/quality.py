@@ -13,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from rawlens.llm.text import WHITE_SPACE, let, words
-from rawlens.session import shared_dir
+from rawlens.session import fresh_dir, shared_dir
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Share of a group that the estimates rest on.
 CORE = 0.75
-CONCENTRATION_STEPS = 3
-#: Groups with fewer documents than this are judged together.
-MIN_GROUP = 100
+#: How many documents' worth of the whole corpus each group's estimates take in.
+BORROWED = 50
+#: Concentration ends when a step shrinks the logarithm of the spread by less than this on average.
+SETTLED = 0.01
+#: Parts of a group that are measured against its estimates apart.
+PARTS = 16
 #: The statistics judged, and the least spread (standard deviation) each is given.
 SPREADS = {"word_length": 0.06, "symbols": 0.06, "repeated_lines": 0.25, "repeated_words": 0.15}
 #: Median and rejection limit of a chi-squared variable with four degrees of freedom;
@@ -59,21 +62,32 @@ def text_statistics(text: Column) -> Column:
         let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"))).alias("lines"))
 
 
-def _estimate(stats: DataFrame) -> DataFrame:
-    """Mean ``m_i`` and Cholesky factor ``l_ij`` of the covariance of each group."""
+def _factor(moments: DataFrame) -> DataFrame:
+    """Mean ``m_i`` and Cholesky factor ``l_ij`` of the covariance of each group, from its moments.
+
+    Each group is estimated as if :data:`BORROWED` documents drawn from the whole
+    corpus belonged to it. A large group hardly notices, a small one takes over what
+    is usual elsewhere.
+    """
+    names = [c for c in moments.columns if c[:2] in ("m_", "s_")]
+    overall = moments.agg(*[F.sum(F.col(c) * F.col("n")).alias(c) for c in names], F.sum("n").alias("n")).first()
+    blend = lambda c: (F.col(c) * F.col("n") + (overall[c] or 0.0) / (overall["n"] or 1) * BORROWED) / (F.col("n") + BORROWED)
+    out = moments.select("own", "n", *[blend(c).alias(c) for c in names])
+    for j, name in enumerate(SPREADS):
+        for i in range(j, len(SPREADS)):
+            left = F.col(f"s_{i}{j}") - F.col(f"m_{i}") * F.col(f"m_{j}") - sum((F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}") for k in range(j)), F.lit(0.0))
+            if i == j:  # the least spread also keeps the root from vanishing
+                left = F.greatest(left + SPREADS[name] ** 2, F.lit(SPREADS[name] ** 2))
+            out = out.withColumn(f"l_{i}{j}", F.sqrt(left) if i == j else left / F.col(f"l_{j}{j}"))
+    return out.drop(*[c for c in names if c[:2] == "s_"])
+
+
+def _moments(stats: DataFrame) -> DataFrame:
+    """Number of documents, means and mean products of the statistics of each group."""
     names = list(SPREADS)
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    out = stats.groupBy("group").agg(
-        *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c_{i}{j}") for i, j in pairs])
-    for j, name in enumerate(names):
-        least = SPREADS[name] ** 2
-        done = sum((F.col(f"l_{j}{k}") ** 2 for k in range(j)), F.lit(0.0))
-        out = out.withColumn(f"l_{j}{j}", F.sqrt(F.greatest(F.col(f"c_{j}{j}") - done, F.lit(0.0)) + least))
-        for i in range(j + 1, len(names)):
-            shared = sum((F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}") for k in range(j)), F.lit(0.0))
-            out = out.withColumn(f"l_{i}{j}", (F.col(f"c_{i}{j}") - shared) / F.col(f"l_{j}{j}"))
-    return out.drop(*[f"c_{i}{j}" for i, j in pairs])
+    return stats.groupBy("own").agg(
+        F.count("*").alias("n"), *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
+        *[F.avg(F.col(names[i]) * F.col(names[j])).alias(f"s_{i}{j}") for i in range(len(names)) for j in range(i + 1)])
 
 
 def _squared_distance() -> Column:
@@ -109,37 +123,46 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sou
 def fit_limits(measured: DataFrame) -> DataFrame:
     """Robust estimates for each language and source, from the documents that pass the fixed rules.
 
-    One row per ``own`` (language and source) with ``limit``, the squared distance
-    beyond which a document is an outlier. Small groups get the estimates of all
-    small groups together, and no limit (NULL) if those are still too few.
+    One row per ``own`` (language and source) with such documents, with ``limit``, the
+    squared distance beyond which a document is an outlier. Concentration goes on
+    until the determinants of the covariances stop falling.
     """
-    sound = measured.where(~F.col("base_failed"))
-    groups = measured.groupBy("own").agg(F.count(F.when(~F.col("base_failed"), 1)).alias("n")).select(
-        "own", F.when(F.col("n") >= MIN_GROUP, F.col("own")).alias("group"))
-    grouped = groups.withColumn("group", F.struct(F.col("group").isNull().alias("pooled"), F.col("group").alias("of"))).checkpoint()
-    stats = (sound.join(grouped, "own").select("group", *SPREADS)).checkpoint()
-    quartiles = stats.groupBy("group").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in SPREADS])
-    estimates = quartiles.select(
-        "group", *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(SPREADS)],
-        *[(F.greatest((F.col(n)[2] - F.col(n)[0]) / 1.349, F.lit(least)) if i == j else F.lit(0.0)).alias(f"l_{i}{j}")
-          for i, (n, least) in enumerate(SPREADS.items()) for j in range(i + 1)])
-    quantile = lambda rows, q: rows.groupBy("group").agg(F.percentile_approx("distance", F.lit(q), 1000).alias("edge"), F.count("*").alias("n"))
-    for _ in range(CONCENTRATION_STEPS):
-        near = stats.join(estimates, "group").select("group", *SPREADS, _squared_distance().alias("distance"))
-        core = near.join(quantile(near, CORE), "group").where("distance <= edge")
-        estimates = _estimate(core).checkpoint()
-    near = stats.join(estimates, "group").select("group", _squared_distance().alias("distance"))
+    # A large group is spread over several tasks: each of its parts meets a copy of the estimates.
+    part = F.pmod(F.xxhash64(*SPREADS), F.lit(PARTS)).cast("int").alias("part")
+    stats = measured.where(~F.col("base_failed")).select("own", part, *SPREADS).checkpoint()
+    spread_out = lambda estimates: estimates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    distances = lambda estimates: stats.join(spread_out(estimates.drop("n")), ["own", "part"]).withColumn("distance", _squared_distance())
+    quantile = lambda rows, q: rows.groupBy("own").agg(F.percentile_approx("distance", F.lit(q), 1000).alias("edge"), F.count("*").alias("n"))
+
+    middle = stats.groupBy("own").agg(F.count("*").alias("n"), *[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in SPREADS])
+    spread = {n: (F.col(n)[2] - F.col(n)[0]) / 1.349 for n in SPREADS}
+    estimates = _factor(middle.select(
+        "own", "n", *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(SPREADS)],
+        *[(F.col(a)[1] * F.col(b)[1] + (spread[a] ** 2 if a == b else 0.0)).alias(f"s_{i}{j}")
+          for i, a in enumerate(SPREADS) for j, b in enumerate(SPREADS) if j <= i])).checkpoint()
+    volume = sum((F.log(f"l_{i}{i}") for i in range(len(SPREADS))), F.lit(0.0))
+    before = None
+    while True:
+        near = distances(estimates)
+        core = near.join(spread_out(quantile(near, CORE).drop("n")), ["own", "part"]).where("distance <= edge")
+        estimates = _factor(_moments(core)).checkpoint()
+        now = estimates.agg(F.sum(volume * F.col("n")) / F.sum("n")).first()[0]
+        if now is None or before is not None and now > before - SETTLED:
+            break
+        before = now
     # The core's covariance is too small by a factor that the median distance shows.
-    limits = quantile(near, 0.5).select("group", F.when(
-        F.col("n") >= MIN_GROUP, F.greatest(F.col("edge") / MEDIAN, F.lit(1.0)) * LIMIT).alias("limit"))
-    return grouped.join(estimates, "group", "left").join(limits, "group", "left").drop("group").checkpoint()
+    edges = quantile(distances(estimates), 0.5).checkpoint()
+    usual = edges.agg(F.sum(F.col("edge") * F.col("n")) / F.sum("n")).first()[0] or MEDIAN
+    edge = (F.col("edge") * F.col("n") + usual * BORROWED) / (F.col("n") + BORROWED)
+    limits = edges.select("own", (F.greatest(edge / MEDIAN, F.lit(1.0)) * LIMIT).alias("limit"))
+    return estimates.drop("n").join(limits, "own").checkpoint()
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``distance`` and ``kept`` to measured documents.
 
     A document is kept if it passes the fixed rules and does not lie beyond its
-    group's limit. Without a limit the fixed rules decide alone.
+    group's limit. A group without a limit has no document that passes the rules.
     """
     return (measured.join(limits, "own", "left").withColumn("distance", _squared_distance())
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("distance") > F.col("limit"), F.lit(False))))
@@ -159,8 +182,11 @@ def assess(docs: DataFrame, id_col: str = "doc_id", **columns) -> DataFrame:
 
 
 def keep_sound(docs: DataFrame, **columns) -> DataFrame:
-    """The documents that pass, with the columns of ``docs``."""
-    shared_dir(docs.sparkSession)
-    measured = measure(docs, **columns)
-    limits = fit_limits(measured.drop("row").checkpoint())
-    return judge(measured, limits).where("kept").select("row.*")
+    """The documents that pass, with the columns of ``docs``.
+
+    Texts are measured once; documents wait beside their figures in the shared folder.
+    """
+    stored = fresh_dir(docs.sparkSession, "measured")
+    measure(docs, **columns).write.parquet(stored)
+    measured = docs.sparkSession.read.parquet(stored)
+    return judge(measured, fit_limits(measured)).where("kept").select("row.*")

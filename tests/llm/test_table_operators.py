@@ -71,6 +71,12 @@ def test_similar_documents_equal_brute_force(spark):
         assert partners or got[i].group_id == i
 
 
+def test_rows_that_share_an_id_go_one_by_one(spark):
+    docs = spark.createDataFrame([(0, sentence(1)), (1, sentence(1)), (1, sentence(2)), (None, sentence(1)), (2, None)], "doc_id long, text string")
+    kept = ngram_join.keep_first_of_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(0, sentence(1)), (1, sentence(2)), (None, sentence(1)), (2, None)], key=str)
+
+
 def test_candidate_prefix_reaches_the_recall():
     length = ngram_join.prefix_length(12, 8, 0.8, 0.995)
     assert 1 - (1 - 0.8 ** length) ** 12 >= 0.995 > 1 - (1 - 0.8 ** (length + 1)) ** 12
