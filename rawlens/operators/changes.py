@@ -1,7 +1,7 @@
 """Change handling between delivered records and the stored bronze table.
 
 * :func:`latest_versions` keeps the newest delivered record per key;
-* :func:`upsert` merges those into the stored table;
+* :func:`merge_versions` merges those into the stored table;
 * :func:`bag_difference` audits a full refresh row by row;
 * :func:`version_history` builds validity intervals per key;
 * :func:`null_share_drift` compares missing-value shares.
@@ -40,17 +40,24 @@ def latest_versions(records: DataFrame, key: str = "show_id", columns: list[str]
     )
 
 
-def upsert(bronze: DataFrame, winners: DataFrame, key: str = "show_id", columns: list[str] | None = None) -> DataFrame:
-    """The stored table after merging one newest record per key.
+def merge_versions(stored: DataFrame, records: DataFrame, key: str = "show_id", columns: list[str] | None = None) -> DataFrame:
+    """The stored table after a merge of delivered records, with the version each merged row comes from.
 
-    Stored rows whose key a winner carries are replaced (all copies); every
-    winner is added once; rows with a NULL key and untouched repeats stay.
-    Adaptive execution broadcasts the delivered keys if they turn out few.
+    The version is its export time, file and record number (:data:`ORDER_COLUMNS`). Rows
+    of ``stored`` that have one are replaced by newer records only; rows without one, all
+    copies of them, by any record with their key. Rows with a NULL key stay.
     """
     columns = columns or BRONZE_COLUMNS
+    shared_dir(stored.sparkSession)
+    for c in ORDER_COLUMNS:
+        if c not in stored.columns:
+            stored = stored.withColumn(c, F.lit(None).cast(records.schema[c].dataType))
+    whole = [*[col(c) for c in columns], *[F.col(c) for c in ORDER_COLUMNS]]
+    merged = stored.where("exported_at IS NOT NULL").select(*whole)
+    winners = latest_versions(records.select(*whole).unionByName(merged), key, columns).checkpoint()
     keys = winners.select(col(key).alias("_k"))
-    kept = bronze.join(keys, bronze[key] == keys["_k"], "left_anti")
-    return kept.select(*[col(c) for c in columns]).unionByName(winners.select(*[col(c) for c in columns]))
+    kept = stored.where("exported_at IS NULL").join(keys, col(key) == F.col("_k"), "left_anti")
+    return kept.select(*whole).unionByName(winners.select(*whole))
 
 
 def bag_difference(old: DataFrame, new: DataFrame, columns: list[str] | None = None) -> DataFrame:

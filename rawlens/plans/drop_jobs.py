@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlens.operators import changes, drops as drop_ops
-from rawlens.plans import history, ingest
+from rawlens.plans import history, ingest, merge
 from rawlens.plans.report import profile
 from rawlens.schema import BRONZE_COLUMNS
 from rawlens.session import fresh_dir, shared_dir
@@ -19,6 +19,8 @@ from rawlens.sources import csv_text
 from rawlens.sources.parquet import bronze, drops, read_named
 
 BRONZE_TABLE = "bronze_titles"
+MERGED_TABLE = "merged_titles"
+HISTORY_TABLE = "title_history"
 
 
 def _records(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -111,14 +113,9 @@ def drops_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bronze table after merging the newest delivered version of each title.
-
-    The winners are checkpointed so the files are parsed once although the
-    merge reads the winners twice (their keys, then their rows).
-    """
-    shared_dir(spark)
-    winners = changes.latest_versions(_with_year(_normalized(spark, base_dir, ["file_id", "exported_at"]))).checkpoint()
-    return changes.upsert(bronze(spark, base_dir), winners)
+    """The stored bronze table after merging the newest delivered version of each title."""
+    staged = merge.stage_changes(spark, drops(spark, base_dir))
+    return merge.merge_drops(bronze(spark, base_dir), staged, MERGED_TABLE, fresh_dir(spark, "merged"))
 
 
 def bronze_load_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,8 +125,9 @@ def bronze_load_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Version history of each delivered title with validity intervals."""
-    return changes.version_history(_normalized(spark, base_dir, ["file_id", "exported_at"]))
+    """The stored version history of each delivered title with validity intervals."""
+    staged = merge.stage_changes(spark, drops(spark, base_dir))
+    return merge.store_history(spark, staged, HISTORY_TABLE, fresh_dir(spark, "history"))
 
 
 def drop_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:

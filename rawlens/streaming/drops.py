@@ -82,12 +82,18 @@ def start_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, quarant
         .option("checkpointLocation", f"{checkpoint_dir}/records").outputMode("append"),
         available_now,
     )
-    q_bad = _run(
-        stream_quarantine(files).writeStream.format("parquet").option("path", quarantine_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine").outputMode("append"),
+    return [q_records, start_quarantine(spark, landing_dir, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now,
+                                        max_files_per_trigger)]
+
+
+def start_quarantine(spark: SparkSession, landing_dir: str, quarantine_dir: str, checkpoint_dir: str,
+                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """List landed files that are malformed in ``quarantine_dir``."""
+    return _run(
+        stream_quarantine(landing_stream(spark, landing_dir, max_files_per_trigger)).writeStream.format("parquet")
+        .option("path", quarantine_dir).option("checkpointLocation", checkpoint_dir).outputMode("append"),
         available_now,
     )
-    return [q_records, q_bad]
 
 
 def read_committed(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
@@ -182,11 +188,15 @@ def start_change_log(spark: SparkSession, landing_dir: str, changes_dir: str, ch
     )
 
 
-def current_table(bronze: DataFrame, change_log: DataFrame) -> DataFrame:
+def current_table(stored: DataFrame, change_log: DataFrame) -> DataFrame:
     """The stored table with the newest logged version of every key applied."""
-    return changes.upsert(bronze, changes.latest_versions(change_log))
+    return changes.merge_versions(stored, change_log).select(*BRONZE_COLUMNS)
+
 
+def compact(stored: DataFrame, change_log: DataFrame, table: str, root: str) -> str:
+    """Write the merged table as a new version of ``table``; returns its folder.
 
-def compact(bronze: DataFrame, change_log: DataFrame, table: str, root: str) -> str:
-    """Write the merged table as a new version of ``table``; returns its folder."""
-    return replace_table(current_table(bronze, change_log), table, root)
+    The export time, file and record of each merged version are stored with it, so a file
+    that lands later but was exported earlier changes nothing.
+    """
+    return replace_table(changes.merge_versions(stored, change_log), table, root)
