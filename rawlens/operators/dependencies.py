@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,32 +53,66 @@ def _least_covers(width: int, agreeing: set[int]) -> list[int]:
 def unique_column_sets(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``(column_names, column_count, null_rows)`` for every minimal set of columns that identifies a distinct row.
 
-    The search goes back and forth between data and sets. From the column sets in which some rows are known to agree
-    follow the smallest sets that could still be unique. One job groups all rows by each of these. Groups of several
-    rows show further columns in which rows agree, until none is left. Only sets of
-    column names ever reach the driver. ``null_rows`` counts distinct rows with a NULL in the set.
+    The search goes back and forth between data and sets. From the column sets in which two rows are known to agree
+    follow the smallest sets that could still be unique. A job groups rows by some of these, and two rows of each group
+    show further columns in which rows agree, until no set is left to try. Rows can only agree in a set if they
+    share their values of its rarest column, so only those are grouped. Sets with few such rows come first; a job takes
+    further ones only up to the size of the table, since what it finds rules out most of the others.
+    Only sets of column names and counts reach the driver. ``null_rows`` counts distinct rows with a NULL in the set.
     """
     columns = columns or df.columns
     if len(columns) > 30:
         raise ValueError("choose up to 30 columns; the number of sets can double with each")
     spark, work = df.sparkSession, fresh_dir(df.sparkSession, "unique-sets")
+    width = range(len(columns))
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
     parts = [F.struct(*fingerprint([c])).alias(f"v{i}") for i, c in enumerate(columns)]
     null_bits = sum((F.when(col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(columns)), F.lit(0)).alias("nulls")
-    df.select(*parts, null_bits).distinct().write.parquet(work)
-    rows = spark.read.parquet(work)
+    rows = stored(df.select(*parts, null_bits).distinct(), "rows")
+    total = rows.count()
+    values = F.inline(F.array(*[F.struct(F.lit(i).alias("place"), F.col(f"v{i}.col1").alias("value")) for i in width]))
+    shared = stored(rows.select(values).groupBy("place", "value").agg(count_rows()).where("n > 1"), "shared")
+    sharing = dict.fromkeys(width, 0) | {r.place: r.rows for r in shared.groupBy("place").agg(F.sum("n").alias("rows")).collect()}
+    narrowed: dict[int, DataFrame] = {}
+
+    def rows_sharing(place: int | None) -> DataFrame:
+        """The rows whose value in a column occurs again; all rows where that would drop few."""
+        if place is None or 2 * sharing[place] > total:
+            return rows
+        if place not in narrowed:
+            again = shared.where(F.col("place") == place).select("value")
+            narrowed[place] = stored(rows.join(again, F.col(f"v{place}.col1") == F.col("value"), "left_semi"), f"sharing-{place}")
+        return narrowed[place]
+
+    def agreements(sets: list[int], place: int | None) -> DataFrame:
+        """``same``: for groups of rows that agree in one of ``sets``, all columns in which two of them agree."""
+        nothing = F.struct(F.lit(0).cast("long"), F.lit(0).cast("long"))
+        chosen = lambda bits: F.array(nothing, *[F.struct(f"v{i}.col1", f"v{i}.col2") for i in width if bits >> i & 1])
+        each = F.inline(F.array(*[F.struct(F.lit(bits).alias("bits"), F.xxhash64(chosen(bits)).alias("h1"), F.xxhash64(F.lit(1), chosen(bits)).alias("h2"))
+                                  for bits in sets]))
+        row = F.struct(*[f"v{i}" for i in width])
+        groups = rows_sharing(place).select(each, row.alias("row")).groupBy("bits", "h1", "h2").agg(F.min("row").alias("a"), F.max("row").alias("b"))
+        same = sum((F.when(F.col(f"a.v{i}") == F.col(f"b.v{i}"), 1 << i).otherwise(0) for i in width), F.lit(0))
+        return groups.where("a <> b").select(same.alias("same")).distinct()
+
+    rarest = lambda bits: min((i for i in width if bits >> i & 1), key=lambda i: (sharing[i], i), default=None)
+    cost = lambda bits: sharing[rarest(bits)] if bits else total
     agreeing: set[int] = set()
     checked: set[int] = set()
-    while new := [c for c in _least_covers(len(columns), agreeing) if c not in checked]:
-        nothing = F.struct(F.lit(0).cast("long"), F.lit(0).cast("long"))
-        values = lambda bits: F.array(nothing, *[F.struct(*[F.col(f"v{i}.{f}") for f in ("col1", "col2")]) for i in range(len(columns)) if bits >> i & 1])
-        sets = F.inline(F.array(*[F.struct(F.lit(bits).alias("bits"), F.xxhash64(values(bits)).alias("h1"), F.xxhash64(F.lit(1), values(bits)).alias("h2"))
-                                  for bits in new]))
-        same = sum((F.when(F.min(f"v{i}") == F.max(f"v{i}"), 1 << i).otherwise(0) for i in range(len(columns))), F.lit(0))
-        groups = rows.select(sets, *[f"v{i}" for i in range(len(columns))]).groupBy("bits", "h1", "h2").agg(count_rows(), same.alias("same"))
-        found = {row.same for row in groups.where("n > 1").select("same").distinct().collect()}
+    while new := sorted((c for c in _least_covers(len(columns), agreeing) if c not in checked), key=lambda c: (cost(c), c)):
+        spent = list(accumulate(map(cost, new)))
+        tried = [c for c, so_far in zip(new, spent) if so_far <= total] or new[:1]
+        found: set[int] = set()
+        for place in {rarest(c) for c in tried}:
+            found |= {row.same for row in agreements([c for c in tried if rarest(c) == place], place).collect()}
+        checked |= {c for c in tried if not any(c & ~agreed == 0 for agreed in found)}
         agreeing |= found
-        checked |= {c for c in new if not any(c & ~agreed == 0 for agreed in found)}
-    keys = sorted(checked & set(_least_covers(len(columns), agreeing)))
+        agreeing = {a for a in agreeing if not any(a != b and a & b == a for b in agreeing)}
+    keys = sorted(_least_covers(len(columns), agreeing))
     counts = rows.agg(*[F.count_if(F.col("nulls").bitwiseAND(F.lit(bits)) != 0).alias(str(bits)) for bits in keys]).first()
     names = lambda bits: [c for i, c in enumerate(columns) if bits >> i & 1]
     return spark.createDataFrame([(", ".join(names(bits)), len(names(bits)), counts[str(bits)]) for bits in keys],

@@ -6,6 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from rawlens.operators import dependencies
 from rawlens.operators.dependencies import column_dependencies, unique_column_sets
 from rawlens.plans import bronze_jobs
 from tests import brute
@@ -62,3 +63,11 @@ def test_unique_sets_of_the_catalogue(spark, base):
 def test_unique_sets_of_small_tables(spark, rows):
     found = {r.column_names: (r.column_count, r.null_rows) for r in unique_column_sets(spark.createDataFrame(rows, "a int, b int, c int")).collect()}
     assert found == keys_of(rows, ["a", "b", "c"])
+
+
+def test_only_rows_that_share_an_id_are_grouped_for_keys_with_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dependencies, "fresh_dir", lambda _, purpose: str(tmp_path / purpose))
+    rows = [(i, i % 7, i % 3) for i in range(1000)] + [(5, 0, 0), (6, 6, 1)]
+    found = {r.column_names for r in unique_column_sets(spark.createDataFrame(rows, "id int, a int, b int")).collect()}
+    assert found == set(keys_of(rows, ["id", "a", "b"]))
+    assert spark.read.parquet(str(tmp_path / "unique-sets" / "sharing-0")).count() == 4
