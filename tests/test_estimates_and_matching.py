@@ -182,3 +182,12 @@ def test_title_clusters_long_chain(spark):
     df = spark.createDataFrame(rows, "show_id string, type string, title string, release_year bigint")
     got = {r[0]: (r[1], r[2]) for r in similarity.title_clusters(df).collect()}
     assert got == {f"s{i:03d}": ("s000", 60) for i in range(60)}
+
+
+def test_title_clusters_broadcast_nothing(spark, capsys):
+    # Made-up rows: two ids with one title. Even joins this small stay off the driver.
+    df = spark.createDataFrame([("s1", "Movie", "Alpha", 2000), ("s2", "Movie", "Alpha", 2000)],
+                               "show_id string, type string, title string, release_year bigint")
+    similarity.title_clusters(df).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
