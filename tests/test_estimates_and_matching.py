@@ -113,6 +113,16 @@ def test_near_duplicates_small(spark):
     assert got == {("s1", "s2"): 1.0, ("s1", "s3"): round(14 / 15, 4), ("s2", "s3"): round(14 / 15, 4)}
 
 
+def test_half_alike_texts_are_no_candidates(spark):
+    # Made-up synopses: 200 that share half their words, each with a light edit, all in one bucket.
+    frame = [f"w{i}" for i in range(15)]
+    texts = [(i, kind, [*frame, *(f"x{i}y{j}" for j in range(15)), *["end"] * kind]) for i in range(200) for kind in (0, 1)]
+    rows = spark.createDataFrame(texts, "_t1 long, _t2 long, w array<string>").select("_t1", "_t2", similarity.word_shingles(F.col("w")).alias("s"))
+    banded = similarity.minhash_signatures(rows, ["_t1", "_t2"], "s", 1).withColumn("buckets", F.array(F.lit(1)))
+    found = {tuple(r) for r in similarity.candidate_pairs(banded, 0.8).collect()}
+    assert {(i, 0, i, 1) for i in range(200)} <= found and len(found) < 300
+
+
 def _brute_clusters(rows):
     parent = {}
 
