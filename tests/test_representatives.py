@@ -2,12 +2,14 @@
 
 import os
 import re
+from glob import glob
 from itertools import combinations
 
 import pytest
 
 from rawlens.operators.representatives import near_duplicate_groups
 from rawlens.plans import bronze_jobs
+from rawlens.session import shared_dir
 from tests import brute
 
 
@@ -57,3 +59,12 @@ def test_one_text_under_many_keys_and_a_family_of_relatives(spark):
     check_laws([row for row in rows if row[0][0] == "b"], {k: {shingles(t)} for k, t in texts if k[0] == "b"})
     assert len({row[1] for row in rows if row[0][0] == "a"}) == 1 and sum(row[0][0] == "a" for row in rows) == 3000
     assert near_duplicate_groups(spark.createDataFrame([(None, "a b c d"), ("x", None), ("y", "a b")], "k string, description string"), "k").collect() == []
+
+
+def test_half_alike_texts_do_not_wait_for_each_other(spark):
+    # Made-up synopses: 300 that share two thirds of their words, so most meet in some bucket and none are similar.
+    texts = [(f"a{i}", " ".join([*map(str, range(24)), *(f"x{i}y{j}" for j in range(8))])) for i in range(300)]
+    rounds = lambda: set(glob(f"{shared_dir(spark)}/rawlens/representatives-*/round-*"))
+    before = rounds()
+    assert near_duplicate_groups(spark.createDataFrame(texts, "k string, description string"), "k").collect() == []
+    assert len(rounds() - before) <= 4
