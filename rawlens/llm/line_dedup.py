@@ -1,46 +1,48 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-1. Every distinct line gets a MinHash signature over character shingles: those that
-   begin a word, stand further on in a long word, or stand at a character of a script
-   without word spaces. All copies of a line fall together here.
-2. Signatures meet in bands. Each band's bucket links its lines to one of them.
-3. Linked lines are compared by the exact Jaccard similarity of all their shingles.
-4. Where that leaves a bucket in several groups, its lines are sorted by their signatures, in several
-   orders, and meet their neighbours there. Each line is first compared with the likeliest
-   of another group, then, if groups remain, with all. So the work grows with the lines of a
-   bucket, not with their pairs, and near copies are found among many looser relatives, too.
-5. Union-find joins what is similar, and one line of each component stays: the
+1. Every distinct line gets a MinHash signature over all its character shingles.
+   All copies of a line fall together here.
+2. Signatures meet in the buckets of several bands.
+3. All lines of a bucket are compared by the exact Jaccard similarity of their shingles.
+   Crowded buckets are split into pairs of blocks, so a task holds few lines at once. Only
+   links that join the similar lines of a block leave it, never all pairs.
+4. Union-find joins what is linked, and one line of each component stays: the
    first one in the document with the smallest id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from collections.abc import Iterator, Sequence
+from itertools import combinations, groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
 
 from rawlens.llm.bloom import flag_possible
 from rawlens.llm.components import connected_components
+from rawlens.llm.ngram_join import least_linked, similar_sets
 from rawlens.llm.text import let
 from rawlens.session import shared_dir
 
-#: Characters in a shingle.
+#: Characters in a shingle. Hashes of one, two and four characters are joined to hashes of twice as many.
 SHINGLE = 8
+FACTORS = [(1, np.uint64(0x9E3779B97F4A7C15)), (2, np.uint64(0xC2B2AE3D27D4EB4F)), (4, np.uint64(0x165667B19E3779F9))]
 SIMILARITY = 0.8
-#: Neighbours before it, in each order of a bucket, that a line meets. Smaller buckets are compared whole.
-NEIGHBOURS = 8
-#: Of sixteen minima, so many agree at least in lines that are compared. Lines at the least similarity
-#: that share a bucket, and so four minima, have fewer in one case of 250.
-AGREEING = 10
-#: Columns with four minima each, cut to 16 bits.
-PACKED = ["s0", "s1", "s2", "s3"]
-#: A character of a word in a script with word spaces.
-LETTER = r"[^\x20\x09-\x0Dɐ-\x{10FFFF}]"
-#: The shingles in signatures begin with a word, at every character that has a whole shingle of its word before it
-#: (so addresses and long numbers count in full), or at any character beyond the Latin blocks.
-ANCHORED = rf"(?s)(?=(.{{1,{SHINGLE}}}))(?:(?<!{LETTER}){LETTER}{{1,{SHINGLE}}}+|[^\x00-ɏ]|{LETTER}(?<={LETTER}{{{SHINGLE + 1}}}))"
-EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
+#: Lines whose shingles are hashed at once.
+HASHED = 256
+#: Lines in a block. Larger buckets are split, and every two blocks are compared.
+BLOCK = 256
+#: So many lines are compared pair by pair, more by a matrix of their shingles.
+FEW = 12
+#: Links that a task hands on at once.
+SENT = 10000
 #: Flipping these bits orders the hashes anew, which is as good as hashing again and far
 #: quicker. The first four bits differ in all, so the minima sample a line evenly.
-FLIPS = [(i << 60 | 0x0F1E2D3C4B5A6978 * (2 * i + 1) % (1 << 60)) - (1 << 63) for i in range(16)]
+FLIPS = [np.uint64(i << 60 | 0x0F1E2D3C4B5A6978 * (2 * i + 1) % (1 << 60)) for i in range(16)]
+#: Columns with four minima each, cut to 16 bits.
+PACKED = ["s0", "s1", "s2", "s3"]
 #: Sixteen minima stand in a square; its rows, columns and two sets of diagonals are
 #: the bands. Two of them share at most one minimum, so they nearly vote alone.
 SIDE = 4
@@ -54,63 +56,83 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("key", F.xxhash64("line")))
 
 
-def _shingles(line: Column) -> Column:
-    """All distinct shingles; a shorter line is its own only shingle."""
-    return F.array_distinct(F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(
-        F.regexp_extract_all(line, F.lit(EVERY), F.lit(1))))
-
-
-def _alike(sets: Column) -> Column:
-    common = F.size(F.array_intersect(sets["left"], sets["right"]))
-    return common >= SIMILARITY * (F.size(sets["left"]) + F.size(sets["right"]) - common)
-
-
-def _packed(minima: list[Column]) -> Column:
-    """The lowest 16 bits of four minima in one number."""
-    low = [m.bitwiseAND(F.lit(0xFFFF)) for m in minima]
-    return F.shiftleft(low[0], 48).bitwiseOR(F.shiftleft(low[1], 32)).bitwiseOR(F.shiftleft(low[2], 16)).bitwiseOR(low[3])
-
-
-def _agreement(left: list[Column], right: list[Column]) -> Column:
-    """How many of sixteen packed minima are equal."""
-    lanes = [F.shiftright(a.bitwiseXOR(b), 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0 for a, b in zip(left, right) for i in range(4)]
-    return sum(lane.cast("int") for lane in lanes)
-
-
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose lines are similar. Texts travel to the comparison, not their shingles, which are eight times as long."""
-    sets = F.struct(*[_shingles(F.col(f"{side}.line")).alias(side) for side in ("left", "right")])
-    return (pairs.join(texts.alias("left"), F.col("a") == F.col("left.key")).join(texts.alias("right"), F.col("b") == F.col("right.key"))
-            .where(let(sets, _alike)).select("a", "b"))
-
-
-def _neighbours(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a, b, agreeing`` for lines of different groups that are close in an order of their bucket."""
-    placed = members.join(groups, F.col("key") == F.col("node"), "left").select("bucket", "key", *PACKED, F.coalesce("component", "key").alias("part"))
-    mixed = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n")).where("n > 2 AND p <> q")
-    # Each order starts with another four minima. One is enough where all lines meet anyway.
-    orders = F.explode(F.when(F.col("n") <= NEIGHBOURS + 1, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, range(4)))))
-    turned = placed.join(mixed.select("bucket", "n"), "bucket").select("*", orders.alias("first"))
-    by = [F.get(F.array(*PACKED), (F.col("first") + i) % 4) for i in range(4)]
-    sorted_bucket = Window.partitionBy("bucket", "first").orderBy(*by, "key")
-    line = F.struct("key", "part", *PACKED)
-    before = turned.select("key", "part", *PACKED, *[F.lag(line, i + 1).over(sorted_bucket).alias(f"n{i}") for i in range(NEIGHBOURS)])
-    met = before.select("key", "part", *PACKED, F.explode(F.array(*[f"n{i}" for i in range(NEIGHBOURS)])).alias("other")).where("part <> other.part")
-    agreeing = _agreement([F.col(c) for c in PACKED], [F.col(f"other.{c}") for c in PACKED])
-    pairs = met.select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b"), agreeing.alias("agreeing"))
-    return pairs.where(F.col("agreeing") >= AGREEING).distinct()
-
-
-def _linked_within(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """``groups`` after lines of one bucket, but of different groups, have been compared."""
-    for likeliest in (True, False):
-        pairs = _neighbours(members, groups)
-        if likeliest:
-            sides = pairs.select("a", "b", "agreeing", F.explode(F.array("a", "b")).alias("key"))
-            pairs = sides.groupBy("key").agg(F.max(F.struct("agreeing", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(found.unionByName(_similar(pairs.select("a", "b"), texts)))
-    return groups
+def _shingles(lines: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all shingles of some lines at a time, and where those of each line start. A shorter line is its own only shingle."""
+    for i in range(0, len(lines), HASHED):
+        padded = [line.ljust(SHINGLE, "\uffff") for line in lines[i:i + HASHED]]
+        sizes = np.fromiter(map(len, padded), np.int64, len(padded))
+        hashes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        within = np.ones(len(hashes), bool)
+        within[np.cumsum(sizes)[:, None] - np.arange(1, SHINGLE)] = False
+        for width, factor in FACTORS:
+            hashes = hashes[:-width] * factor + hashes[width:]
+        hashes = hashes[within[:len(hashes)]]
+        hashes = (hashes ^ hashes >> np.uint64(32)) * FACTORS[0][1]
+        yield hashes ^ hashes >> np.uint64(29), np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
+
+
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``key`` and the sixteen minima of every line."""
+    for batch in batches:
+        minima = [np.stack([np.minimum.reduceat(hashes ^ flip, starts) for flip in FLIPS], axis=1).astype("<u2")
+                  for hashes, starts in _shingles(batch["line"].tolist())]
+        if minima:
+            packed = np.concatenate(minima).view("<i8")
+            yield pd.DataFrame({"key": batch["key"]} | {c: packed[:, i] for i, c in enumerate(PACKED)})
+
+
+def _linked(keys: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join all similar lines, as few as that takes."""
+    if len(keys) > FEW:
+        yield from ((keys[i], keys[j]) for i, j in enumerate(least_linked(similar_sets(sets, SIMILARITY))) if i != j)
+        return
+    group = list(range(len(keys)))
+    for i, j in combinations(range(len(keys)), 2):
+        least, most = sorted((len(sets[i]), len(sets[j])))
+        if group[i] != group[j] and least >= SIMILARITY * most:
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if common >= SIMILARITY * (least + most - common) - 1e-6:
+                group = [group[i] if g == group[j] else g for g in group]
+                yield keys[i], keys[j]
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links ``a, b`` between similar lines of one meeting; rows arrive in the order of meetings."""
+    def rows() -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            sets = (np.unique(own) for hashes, starts in _shingles(batch["line"].tolist()) for own in np.split(hashes, starts[1:]))
+            yield from zip(batch["meeting"].tolist(), batch["key"].tolist(), sets)
+
+    links: list[tuple[int, int]] = []
+    for _, members in groupby(rows(), itemgetter(0)):
+        _, keys, sets = zip(*members)
+        links += _linked(keys, sets)
+        if len(links) >= SENT:
+            yield pd.DataFrame(links, columns=["a", "b"])
+            links = []
+    yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _similar_lines(lines: DataFrame) -> DataFrame:
+    """``node, component`` of every line ``key`` that is similar to another one."""
+    signed = lines.select("key", "line").mapInPandas(_sign, "key long, s0 long, s1 long, s2 long, s3 long").dropDuplicates(["key"]).checkpoint()
+    minimum = lambda i: F.shiftright(PACKED[i // 4], 16 * (i % 4)).bitwiseAND(F.lit(0xFFFF))
+    buckets = signed.select("key", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), *map(minimum, band)) for b, band in enumerate(BANDS)])).alias("bucket"))
+    # Buckets of several bands that hold the same lines are compared once.
+    crowded = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("who")).where("n > 1")
+               .groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")).checkpoint())
+    members = flag_possible(buckets, "bucket", crowded).where("possible").join(crowded, "bucket").select("bucket", "key", "blocks").checkpoint()
+    block = F.pmod("key", "blocks")
+    meetings = (members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+                .where("blocks = 1 OR block <> other")
+                .select("key", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting")))
+    shared = members.select("key").distinct()
+    texts = (flag_possible(lines.select("key", "line"), "key", shared).where("possible").join(shared, "key", "left_semi")
+             .dropDuplicates(["key"]))
+    links = (meetings.join(texts, "key").repartition("meeting").sortWithinPartitions("meeting")
+             .mapInPandas(_compare, "a long, b long"))
+    return connected_components(links)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -122,27 +144,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     lines = _lines(docs)
-    hashed = lines.select("key", F.explode(F.regexp_extract_all("line", F.lit(ANCHORED), F.lit(1))).alias("s"))
-    hashed = hashed.select("key", F.xxhash64("s").alias("h"))
-    signed = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(flip))).alias(f"m{i}") for i, flip in enumerate(FLIPS)])
-    signed = signed.select("key", *[_packed([F.col(f"m{4 * i + j}") for j in range(4)]).alias(c) for i, c in enumerate(PACKED)]).checkpoint()
-    minimum = lambda i: F.shiftright(PACKED[i // 4], 48 - 16 * (i % 4)).bitwiseAND(F.lit(0xFFFF))
-    buckets = signed.select("key", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), *map(minimum, band)) for b, band in enumerate(BANDS)])).alias("bucket"))
-    # The filter on hub keeps both uses of this table alike, so that Spark groups the buckets once.
-    crowded = (buckets.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("n"))
-               .where("n > 1 AND hub IS NOT NULL").drop("n"))
-    members = (flag_possible(buckets, "bucket", crowded).where("possible").join(crowded, "bucket")
-               .select("bucket", "key", "hub").join(signed, "key").checkpoint())
-    hubs = members.where("key = hub").select("key", F.struct(*PACKED).alias("other")).distinct()
-    alike = _agreement([F.col(c) for c in PACKED], [F.col(f"other.{c}") for c in PACKED]) >= AGREEING
-    pairs = members.where("key <> hub").select("hub", F.col("key").alias("a"), *PACKED).distinct()
-    links = pairs.join(hubs, F.col("hub") == F.col("key")).where(alike).select("a", F.col("hub").alias("b")).checkpoint()
-    shared = members.select("key").distinct()
-    texts = (flag_possible(lines.select("key", "line"), "key", shared).where("possible").join(shared, "key", "left_semi")
-             .dropDuplicates(["key"]).checkpoint())
-    groups = _linked_within(members.drop("hub"), connected_components(_similar(links, texts)), texts)
-    occurrences = (lines.select("id", "place", "key").join(groups, F.col("key") == F.col("node"), "left")
+    occurrences = (lines.select("id", "place", "key").join(_similar_lines(lines), F.col("key") == F.col("node"), "left")
                    .select("id", "place", F.coalesce("component", "key").alias("line")))
     kept = occurrences.groupBy("line").agg(F.min(F.struct("id", "place")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     return (occurrences.join(kept, "line").where((F.col("id") != F.col("kept.id")) | (F.col("place") != F.col("kept.place")))

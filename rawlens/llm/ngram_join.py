@@ -69,7 +69,7 @@ def _signatures(length: int):
     return sign
 
 
-def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which pairs of sets reach the threshold, as a matrix."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -88,6 +88,16 @@ def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
+def least_linked(linked: np.ndarray) -> np.ndarray:
+    """The smallest member that each one hangs together with, by a matrix of links."""
+    group = np.arange(len(linked))
+    while True:
+        least = np.minimum(group, np.where(linked, group[None, :], len(linked)).min(axis=1))
+        if (least == group).all():
+            return group
+        group = least
+
+
 def _place_sets(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Put each candidate's set into every block pair of its nodes."""
     for batch in rows:
@@ -112,7 +122,7 @@ def _compare(threshold: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of each set in a node, and the smallest set it hangs together with there."""
         rows = rows.drop_duplicates("print").sort_values("print", ignore_index=True)
-        linked = _similar([np.frombuffer(s, np.uint64) for s in rows["shingles"]], threshold)
+        linked = similar_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"]], threshold)
         np.fill_diagonal(linked, False)
         if rows["low"][0] != rows["high"][0]:
             block = rows["block"].to_numpy()
@@ -121,14 +131,8 @@ def _compare(threshold: float):
         new = linked.copy()
         for tree in range(rows["tree"][0]):  # a pair counts in the first tree where it meets
             new &= labels[:, tree][:, None] != labels[:, tree][None, :]
-        group = np.arange(len(rows))
-        while True:
-            least = np.minimum(group, np.where(linked, group[None, :], len(rows)).min(axis=1))
-            if (least == group).all():
-                break
-            group = least
         prints = rows["print"].to_numpy()
-        return pd.DataFrame({"print": prints, "links": new @ rows["copies"].to_numpy(), "near": prints[group]})
+        return pd.DataFrame({"print": prints, "links": new @ rows["copies"].to_numpy(), "near": prints[least_linked(linked)]})
 
     return compare
 
