@@ -11,8 +11,10 @@ Counting runs over all training text. A context is kept if it occurs at least
 The rarer contexts below a kept one count together as one more branch of it, and are
 scored by the longest context that is kept.
 
-To score texts, their distinct codes of byte and context meet the part of the tree
-that they need, and the scores of codes return to groups of texts.
+The tree follows from the counts of its longest contexts, which take far less room.
+So these are what is stored and dealt out, and each task grows the branch that it needs.
+To score texts, their distinct codes of byte and context meet that branch, and the
+scores of codes return to groups of texts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from rawlens.session import fresh_dir
 
@@ -36,6 +38,8 @@ GROUP = 8 << 20
 SHARED, DEALT = 1, 2
 #: Rows of the tree that a task looks codes up in, on average.
 PART = 1 << 20
+#: Scores travel in steps of this part of 1, about 1e-12.
+UNIT = float(1 << 40)
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -74,34 +78,121 @@ def _pieces(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each byte follows each context, for contexts of every length; the length stands above the longest code."""
+    """How often each byte follows each context of full length. Shorter contexts are sums of these."""
     for batch in batches:
         for _, codes, _ in _pieces(batch["text"]):
-            n = None
-            for depth in range(DEPTH, -1, -1):
-                places, codes = pd.factorize(codes & ((1 << 8 * (depth + 1)) - 1))
-                n = np.bincount(places, n)
-                yield pd.DataFrame({"code": codes | (depth << 8 * (DEPTH + 1)), "n": n.astype(np.int64)})
+            places, codes = pd.factorize(codes)
+            yield pd.DataFrame({"code": codes, "n": np.bincount(places)})
 
 
-def _log_gamma(x: Column) -> Column:
+def count_contexts(texts: DataFrame) -> DataFrame:
+    """Train on ``texts(text)``: ``code, n`` for every context of full length and the byte after it.
+
+    NULL texts count as empty ones. This small table holds all that the tree is made of.
+    """
+    return _stored(texts.select("text").mapInPandas(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
+
+
+def _task(code, tasks: int):
+    """The task that has all contexts with the same last ``DEALT`` bytes; for columns and for arrays, of codes or keys."""
+    return (code % 256 ** (DEALT + 1) - code % 256) * 2654435761 % 1000003 % tasks
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, started seven steps higher where it is exact to 1e-12."""
-    x = x.cast("double")
     high, below = x + 7, x
     for i in range(1, 7):
         below = below * (x + i)
-    return ((high - 0.5) * F.log(high) - high + float(0.5 * np.log(2 * np.pi)) + 1 / (12 * high) - 1 / (360 * high ** 3)
-            + 1 / (1260 * high ** 5) - F.log(below))
+    return ((high - 0.5) * np.log(high) - high + 0.5 * np.log(2 * np.pi) + 1 / (12 * high) - 1 / (360 * high ** 3)
+            + 1 / (1260 * high ** 5) - np.log(below))
 
 
-def _estimated(zeros: Column, ones: Column) -> Column:
+def _estimated(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - float(np.log(np.pi)) - _log_gamma(zeros + ones + 1)
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
 
 
-def _shorter(context: Column, depth: int) -> Column:
-    """The last ``depth`` bytes of a context."""
-    return context.bitwiseAND(F.lit((1 << 8 * depth) - 1))
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
+
+
+def _nodes(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of the binary nodes of every kept context, and their zeros and ones. Codes are sorted."""
+    starts = _starts(codes >> 8)
+    kept = np.repeat(np.add.reduceat(n, starts) >= LEAST_COUNT, np.diff([*starts, len(codes)])) if len(codes) else np.zeros(0, bool)
+    codes, n = codes[kept], n[kept]
+    found = []
+    for i in range(8 if len(codes) else 0):
+        keys = _keys(codes >> 8, ((codes & 255) >> (8 - i)) + (1 << i))
+        starts = _starts(keys)
+        ones = np.add.reduceat(n * (codes >> (7 - i) & 1), starts)
+        found.append((keys[starts], np.add.reduceat(n, starts) - ones, ones))
+    keys, zeros, ones = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    order = np.argsort(keys, kind="stable")
+    return keys[order], zeros[order], ones[order]
+
+
+def _weigh(codes: np.ndarray, n: np.ndarray, depths: range, below: pd.DataFrame | None = None) -> tuple[dict[int, tuple], pd.DataFrame]:
+    """Weigh contexts from long to short: ``keys, zeros, ones, stop`` of each depth, and what the next shorter one needs.
+
+    ``stop`` is the share of a node's own estimate in its mixture with those of longer contexts.
+    """
+    levels = {}
+    for depth in depths:
+        codes = codes & ((1 << 8 * (depth + 1)) - 1)
+        order = np.argsort(codes, kind="stable")
+        codes, n = codes[order], n[order]
+        starts = _starts(codes)
+        codes, n = codes[starts], np.add.reduceat(n, starts) if len(n) else n
+        keys, zeros, ones = _nodes(codes, n)
+        weighted, stop = _estimated(zeros, ones), np.ones(len(keys))
+        if below is not None:
+            at = np.searchsorted(keys, below["key"])  # a context is kept wherever a longer one is
+            branches = [np.bincount(at, below[c], len(keys)) for c in ("zeros", "ones", "weighted")]
+            own, split = weighted, branches[2] + _estimated(zeros - branches[0], ones - branches[1])
+            weighted = np.logaddexp(own, split) - np.log(2)
+            stop = 1 / (1 + np.exp(np.minimum(split - own, 700)))
+        levels[depth] = keys, zeros, ones, stop
+        shorter = _keys((keys >> 8) & ((1 << 8 * max(depth - 1, 0)) - 1), keys & 255)
+        below = pd.DataFrame({"key": shorter, "zeros": zeros, "ones": ones, "weighted": weighted})
+    return levels, below
+
+
+def _mix(levels: dict[int, tuple], above: tuple | None = None) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], tuple | None]:
+    """``keys, p`` of each depth, from short contexts to long ones, and what the next longer ones need."""
+    out = {}
+    for depth in sorted(levels):
+        keys, zeros, ones, stop = levels[depth]
+        mixed, left = np.zeros(len(keys)), np.ones(len(keys))
+        if above is not None:
+            at = np.searchsorted(above[0], _keys((keys >> 8) & ((1 << 8 * (depth - 1)) - 1), keys & 255))
+            mixed, left = above[1][at], above[2][at]
+        own = (ones + 0.5) / (zeros + ones + 1)
+        out[depth] = keys, mixed + left * own
+        above = keys, mixed + left * stop * own, left * (1 - stop)
+    return out, above
+
+
+def _top(counts: DataFrame, tasks: int) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], tuple]:
+    """The mixed levels of contexts up to ``SHARED`` bytes. They take in the weights of all longer ones, which tasks sum up."""
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, n = rows["code"].to_numpy(), rows["n"].to_numpy()
+        _, below = _weigh(codes, n, range(DEPTH, SHARED, -1))
+        short = pd.DataFrame({"key": codes & ((1 << 8 * (SHARED + 1)) - 1), "zeros": n}).groupby("key", as_index=False).sum()
+        return pd.concat([below.groupby("key", as_index=False).sum().assign(branch=True), short.assign(ones=0, weighted=0.0, branch=False)])
+
+    rows = (counts.groupBy(_task(F.col("code"), tasks).alias("task")).applyInPandas(
+        summed, "key long, zeros long, ones long, weighted double, branch boolean")
+        .groupBy("branch", "key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas())
+    branch = rows["branch"].to_numpy(bool)
+    codes = rows[~branch]
+    levels, _ = _weigh(codes["key"].to_numpy(np.int64), codes["zeros"].to_numpy(np.int64), range(SHARED, -1, -1), rows[branch])
+    return _mix(levels)
+
+
+def _table(levels: dict[int, tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    return pd.concat([pd.DataFrame({"depth": np.int32(depth), "key": keys, "p": p}) for depth, (keys, p) in levels.items()])
 
 
 def fit_context_tree(texts: DataFrame) -> DataFrame:
@@ -109,49 +200,24 @@ def fit_context_tree(texts: DataFrame) -> DataFrame:
 
     ``key`` packs context and node as in :func:`_keys`; ``p`` is the mixed
     probability of a 1 there. NULL texts count as empty ones. Without any texts
-    there are no rows.
+    there are no rows. To score texts once, :func:`count_contexts` is enough and far smaller.
     """
-    codes = texts.select("text").mapInPandas(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    # At most 256 bytes and the end mark follow a context, so its list is short.
-    followed = (codes.groupBy(F.shiftright("code", 8).alias("place"))
-                .agg(F.collect_list(F.struct(F.col("code").bitwiseAND(F.lit(255)).alias("byte"), "n")).alias("next"), F.sum("n").alias("all"))
-                .where(F.col("all") >= LEAST_COUNT).select("place", F.explode("next").alias("next")).select("place", "next.*"))
-    byte = F.col("byte")
-    bits = F.explode(F.array(*[F.struct(
-        (F.shiftright(byte, 8 - i) + (1 << i)).alias("node"), F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)]))
-    kept = _stored(followed.select("place", "n", bits.alias("b"))
-            .groupBy("place", "b.node").agg(F.sum(F.col("n") * (1 - F.col("b.bit"))).alias("n0"), F.sum(F.col("n") * F.col("b.bit")).alias("n1"))
-            .select(F.shiftright("place", 8 * DEPTH).alias("depth"), _shorter(F.col("place"), DEPTH).alias("context"), "node", "n0", "n1"))
-    levels, below = [], None
-    for depth in range(DEPTH, -1, -1):
-        level = kept.where(F.col("depth") == depth).drop("depth").withColumn("own", _estimated(F.col("n0"), F.col("n1")))
-        if below is None:
-            level = level.withColumn("weighted", F.col("own")).withColumn("stop", F.lit(1.0))
-        else:
-            branches = below.groupBy(_shorter(F.col("context"), depth).alias("context"), "node").agg(
-                F.sum("weighted").alias("kept"), F.sum("n0").alias("k0"), F.sum("n1").alias("k1"))
-            rest = [F.col(n) - F.coalesce(k, F.lit(0)) for n, k in (("n0", "k0"), ("n1", "k1"))]
-            split = F.coalesce("kept", F.lit(0.0)) + _estimated(*rest)
-            level = level.join(branches, ["context", "node"], "left").withColumn("split", split)
-            most = F.greatest("own", "split")
-            mean = most + F.log(F.exp(F.col("own") - most) + F.exp(F.col("split") - most)) - float(np.log(2))
-            level = level.withColumn("weighted", mean).withColumn("stop", 1 / (1 + F.exp(F.least(F.col("split") - F.col("own"), F.lit(700.0)))))
-        below = _stored(level.select("context", "node", "n0", "n1", "weighted", "stop"))
-        levels.insert(0, below)
-    out, above = None, None
-    for depth, level in enumerate(levels):
-        if above is None:
-            level = level.withColumn("mixed", F.lit(0.0)).withColumn("left", F.lit(1.0))
-        else:
-            level = level.withColumn("parent", _shorter(F.col("context"), depth - 1)).join(above, ["parent", "node"])
-        own = (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
-        level = _stored(level.select("context", "node", (F.col("mixed") + F.col("left") * own).alias("p"),
-                             (F.col("mixed") + F.col("left") * F.col("stop") * own).alias("mixed"),
-                             (F.col("left") * (1 - F.col("stop"))).alias("left")))
-        rows = level.select(F.lit(depth).alias("depth"), _keys(F.col("context"), F.col("node")).alias("key"), "p")
-        out = rows if out is None else out.unionByName(rows)
-        above = level.select(F.col("context").alias("parent"), "node", "mixed", "left")
-    return out
+    counts = count_contexts(texts)
+    tasks = _tasks(counts)
+    top, above = _top(counts, tasks)
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        levels, _ = _weigh(rows["code"].to_numpy(), rows["n"].to_numpy(), range(DEPTH, SHARED, -1))
+        return _table(_mix(levels, above)[0])
+
+    shape = "depth int, key long, p double"
+    deep = counts.groupBy(_task(F.col("code"), tasks).alias("task")).applyInPandas(grow, shape)
+    return _stored(deep.unionByName(texts.sparkSession.createDataFrame(_table(top), shape)))
+
+
+def _tasks(tree: DataFrame) -> int:
+    """How many tasks share a tree or its counts. Each code stands for about eight rows of the tree."""
+    return tree.count() * (1 if "p" in tree.columns else 8) // PART + 1
 
 
 def _keys(context, node):
@@ -178,51 +244,82 @@ def _log_probability(codes: np.ndarray, tree: list[tuple[np.ndarray, np.ndarray]
     return out
 
 
-def _levels(table: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sorted keys and probabilities of each depth."""
-    end = np.iinfo(np.int64).max  # closes each level, so that a search always ends at a key
+def _closed(levels: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and probabilities of each depth, closed by a last key, so that a search always ends at one."""
+    return [(np.append(keys, np.iinfo(np.int64).max), np.append(p, 0.5)) for _, (keys, p) in sorted(levels.items())]
+
+
+def _levels(table: pd.DataFrame, depths: range) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     table = table.sort_values("key")
-    return [(np.append(rows["key"], end), np.append(rows["p"], 0.5)) for rows in (table[table["depth"] == d] for d in range(DEPTH + 1))]
+    return {d: (rows["key"].to_numpy(), rows["p"].to_numpy()) for d in depths for rows in [table[table["depth"] == d]]}
 
 
-def _gather(rows: pd.DataFrame) -> pd.DataFrame:
-    """The distinct codes of a group of texts."""
-    codes = np.unique(np.concatenate([pd.unique(code) for _, code, _ in _pieces(rows["text"])]))
-    return pd.DataFrame({"part": rows["part"].iloc[0], "code": codes})
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with the first bytes of all, then the second ones, and so on, which compresses better."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _score_codes(docs: DataFrame, tree: DataFrame) -> DataFrame:
-    """``part, code, score`` for the distinct codes of each part of ``docs(part, text)``."""
-    codes = _stored(docs.select("part", "text").groupBy("part").applyInPandas(_gather, "part long, code long"))
-    few = tree.where(F.col("depth") <= SHARED).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(few)
-    tasks = tree.count() // PART + 1
-    deal = lambda code: F.pmod(F.xxhash64(F.shiftright(code, 8).bitwiseAND(F.lit((1 << 8 * DEALT) - 1))), F.lit(tasks)).alias("task")
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
-    def look_up(wanted: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        code = np.sort(wanted["code"].to_numpy())
-        scores = _log_probability(code, _levels(pd.concat([shared.value, part[["depth", "key", "p"]]]))) if len(code) else np.zeros(0)
-        return pd.DataFrame({"code": code, "score": scores})
 
-    deep = tree.where(F.col("depth") > SHARED).select(deal(F.col("key")), "depth", "key", "p")
-    scored = (codes.select("code").distinct().select(deal(F.col("code")), "code").groupBy("task").cogroup(deep.groupBy("task"))
-              .applyInPandas(look_up, "code long, score double"))
-    return codes.join(scored, "code").select("part", "code", "score")
+def _score_codes(texts: DataFrame, tree: DataFrame) -> DataFrame:
+    """``part, codes, scores`` for the distinct codes of each part of ``texts(part, id, text)``, in several rows.
+
+    Codes are packed as differences of sorted ones, scores as whole numbers of ``1 / UNIT`` below 0.
+    """
+    tasks, counted = _tasks(tree), "n" in tree.columns
+    if counted:
+        top, above = _top(tree, tasks)
+    else:
+        top, above = _levels(tree.where(F.col("depth") <= SHARED).toPandas(), range(SHARED + 1)), None
+        tree = tree.where(F.col("depth") > SHARED)
+    shared = texts.sparkSession.sparkContext.broadcast((top, above))
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = np.unique(np.concatenate([pd.unique(code) for _, code, _ in _pieces(rows["text"])]))
+        task = _task(codes, tasks)
+        codes = codes[np.argsort(task, kind="stable")]
+        own, sizes = np.unique(task, return_counts=True)
+        return pd.DataFrame({"part": rows["part"].iloc[0], "task": own, "codes": [
+            _packed(np.diff(own, prepend=0)) for own in np.split(codes, np.cumsum(sizes)[:-1])]})
+
+    def look_up(wanted: pd.DataFrame, branch: pd.DataFrame) -> pd.DataFrame:
+        if not len(wanted):
+            return pd.DataFrame({"part": [], "codes": [], "scores": []})
+        top, above = shared.value
+        deep = range(DEPTH, SHARED, -1)
+        levels = (_mix(_weigh(branch["code"].to_numpy(np.int64), branch["n"].to_numpy(np.int64), deep)[0], above)[0] if counted
+                  else _levels(branch, deep))
+        lists = [np.cumsum(_unpacked(codes)) for codes in wanted["codes"]]
+        codes, places = np.unique(np.concatenate(lists), return_inverse=True)
+        scores = np.rint(_log_probability(codes, _closed(top | levels)) * -UNIT).astype(np.int64)[places]
+        return pd.DataFrame({"part": wanted["part"], "codes": wanted["codes"],
+                             "scores": [_packed(own) for own in np.split(scores, np.cumsum([*map(len, lists)])[:-1])]})
+
+    code = F.col("code" if counted else "key")
+    return (texts.groupBy("part").applyInPandas(gather, "part long, task long, codes binary").groupBy("task")
+            .cogroup(tree.withColumn("task", _task(code, tasks)).groupBy("task"))
+            .applyInPandas(look_up, "part long, codes binary, scores binary"))
 
 
 def score_texts(docs: DataFrame, tree: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``n_bytes`` (with the end mark), ``score`` and ``bits_per_byte`` of every text.
 
-    ``score`` is the base-10 logarithm of the text's probability. A NULL text is
-    scored as an empty one. An untrained tree gives every bit one half.
+    ``tree`` comes from :func:`fit_context_tree`, or from :func:`count_contexts`; then each
+    task grows the branch that it needs. ``score`` is the base-10 logarithm of the text's
+    probability. A NULL text is scored as an empty one. An untrained tree gives every bit one half.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Both uses have the same columns, so that Spark deals the texts out once.
     texts = texts.select(F.pmod(F.xxhash64("id", "text"), F.lit(size // GROUP + 1)).alias("part"), "id", "text")
 
     def score(rows: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
-        scored, done, out = scored.sort_values("code"), 0, []
-        known, scores = scored["code"].to_numpy(), scored["score"].to_numpy()
+        known = np.concatenate([np.cumsum(_unpacked(codes)) for codes in scored["codes"]])
+        order = np.argsort(known)
+        known, scores = known[order], np.concatenate([_unpacked(scores) for scores in scored["scores"]])[order] / -UNIT
+        done, out = 0, []
         for n, code, starts in _pieces(rows["text"]):
             places, codes = pd.factorize(code)
             own = np.add.reduceat(scores[np.searchsorted(known, codes)][places], starts)

@@ -78,9 +78,10 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_named(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     training = docs.where(~held_out).select("text")
-    # Id and text name a row; an id alone may repeat or be missing.
-    named = docs.select(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("/"), F.xxhash64("text")).alias("id"), "text")
-    scored = context_tree.score_texts(named, context_tree.fit_context_tree(training), "id")
+    # Id and text name a row; an id alone may repeat or be missing. Names go along with every rare word, so they are short.
+    mark = F.conv(F.shiftrightunsigned(F.xxhash64("text"), 16).cast("string"), 10, 36)
+    named = docs.select(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("/"), mark).alias("id"), "text")
+    scored = context_tree.score_texts(named, context_tree.count_contexts(training), "id")
     doc_id = F.nullif(F.split_part("id", F.lit("/"), F.lit(1)), F.lit("")).cast(docs.schema["doc_id"].dataType)
     return (scored.join(frequency_scores(named, training), "id").withColumn("doc_id", doc_id)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
